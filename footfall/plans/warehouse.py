@@ -13,10 +13,20 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.operators import activity as act
-from footfall.session import prepare_session
-from footfall.sources.event_table import scan_day, scan_partition
+from footfall.operators import approx as apx
+from footfall.operators import engagement as eng
+from footfall.operators import forecast
+from footfall.operators import profiles as prof
+from footfall.operators import quality as qual
+from footfall.operators.conform import conform_lines, quarantine_lines
+from footfall.operators.upsert import change_log
+from footfall.plans import ingest
+from footfall.plans import user_counts as uc
+from footfall.session import prepare_session, work_path
+from footfall.sources.event_table import EventTable, scan_day, scan_full, scan_partition
 from footfall.sources.tables import read_table
 
 # Parameters of the packaged one-day and one-partition jobs.
@@ -98,3 +108,239 @@ def table_scan_day(spark: SparkSession, folder: str) -> DataFrame:
 def week_partition_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Time and user of every event in partition (2019, 1)."""
     return scan_partition(stored_events(spark, folder), *RUN_PARTITION)
+
+
+# --- engagement -------------------------------------------------------------------------------
+def rolling_7day_user_count(spark: SparkSession, folder: str) -> DataFrame:
+    return eng.rolling_user_count(stored_events(spark, folder), 7)
+
+
+def rolling_30day_user_count(spark: SparkSession, folder: str) -> DataFrame:
+    return eng.rolling_user_count(stored_events(spark, folder), 30)
+
+
+def daily_stickiness(spark: SparkSession, folder: str) -> DataFrame:
+    return eng.daily_stickiness(stored_events(spark, folder), 30)
+
+
+def new_and_returning_users_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return eng.new_and_returning_users(stored_events(spark, folder))
+
+
+def weekly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return eng.weekly_cohort_retention(stored_events(spark, folder))
+
+
+def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return eng.user_activity_summary(stored_events(spark, folder))
+
+
+def daily_session_count(spark: SparkSession, folder: str) -> DataFrame:
+    return eng.daily_session_count(stored_events(spark, folder))
+
+
+def daily_funnel_users(spark: SparkSession, folder: str) -> DataFrame:
+    return eng.daily_funnel_users(stored_events(spark, folder))
+
+
+def user_sessions_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions (30-minute inactivity gap) of every user over the valid landed lines."""
+    return eng.user_sessions(conform_lines(raw_lines(spark, folder)))
+
+
+# --- profiles of the counts --------------------------------------------------------------------
+def peak_hour_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.peak_hour_per_day(stored_events(spark, folder))
+
+
+def hour_of_day_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.hour_of_day_profile(spark, stored_events(spark, folder))
+
+
+def hourly_daily_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.hourly_daily_consistency(stored_events(spark, folder))
+
+
+# --- approximations ---------------------------------------------------------------------------
+def approx_daily_user_count(spark: SparkSession, folder: str) -> DataFrame:
+    return apx.approx_daily_user_count(stored_events(spark, folder))
+
+
+def approx_hourly_user_count(spark: SparkSession, folder: str) -> DataFrame:
+    return apx.approx_hourly_user_count(stored_events(spark, folder))
+
+
+def approx_weekly_user_count(spark: SparkSession, folder: str) -> DataFrame:
+    return apx.approx_weekly_user_count(stored_events(spark, folder))
+
+
+def approx_rolling_30day_user_count(spark: SparkSession, folder: str) -> DataFrame:
+    return apx.approx_rolling_user_count(stored_events(spark, folder), 30)
+
+
+def approx_events_per_user_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return apx.approx_events_per_user_percentiles(stored_events(spark, folder))
+
+
+# --- raw lines and data quality --------------------------------------------------------------
+def conform_event_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return conform_lines(raw_lines(spark, folder))
+
+
+def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quarantine_lines(raw_lines(spark, folder))
+
+
+def parse_event_time_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return qual.parse_event_time_texts(raw_lines(spark, folder))
+
+
+def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return qual.file_quality_report(raw_lines(spark, folder), landing_listing(spark, folder))
+
+
+def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    return qual.duplicate_line_report(raw_lines(spark, folder))
+
+
+def key_collision_report(spark: SparkSession, folder: str) -> DataFrame:
+    return qual.key_collision_report(raw_lines(spark, folder))
+
+
+def brand_variant_report(spark: SparkSession, folder: str) -> DataFrame:
+    return qual.brand_variant_report(raw_lines(spark, folder))
+
+
+def event_table_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return qual.event_table_audit(stored_events(spark, folder))
+
+
+def partition_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return qual.partition_inventory(stored_events(spark, folder))
+
+
+def batch_partition_list(spark: SparkSession, folder: str) -> DataFrame:
+    return qual.batch_partition_list(raw_lines(spark, folder), stored_events(spark, folder))
+
+
+def event_day_partition_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return qual.event_day_partition_keys(stored_events(spark, folder))
+
+
+def merge_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    return change_log(
+        stored_events(spark, folder), conform_lines(raw_lines(spark, folder)), landing_listing(spark, folder)
+    )
+
+
+# --- ingest ------------------------------------------------------------------------------------
+def restored_table(spark: SparkSession, folder: str, label: str) -> EventTable:
+    """A writable event table in the work folder, restored from the folder's stored snapshot."""
+    table = EventTable(spark, work_path(spark, label))
+    table.replace_all(stored_events(spark, folder))
+    return table
+
+
+def ingest_full_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the event table from every landed file, ignoring the stored table."""
+    table = EventTable(spark, work_path(spark, "full-load-table"))
+    return ingest.full_load(spark, table, raw_lines(spark, folder), landing_listing(spark, folder))
+
+
+def ingest_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert every landed file into the stored table; untouched partitions are kept as they are."""
+    table = restored_table(spark, folder, "merge-table")
+    return ingest.incremental_merge(spark, table, raw_lines(spark, folder), landing_listing(spark, folder))
+
+
+def ingest_one_file_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the earliest landed file (ties: smallest name) into the stored table."""
+    files = landing_listing(spark, folder)
+    table = restored_table(spark, folder, "one-file-table")
+    name = ingest.first_landed_file(files)
+    if name is None:
+        return table.read()
+    return ingest.merge_one_file(spark, table, raw_lines(spark, folder), files, name)
+
+
+def ingest_file_backlog_resumable(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge landed files one at a time in arrival order into the stored table, recording each."""
+    table = restored_table(spark, folder, "backlog-table")
+    progress = ingest.ProgressLog(spark, work_path(spark, "backlog-progress"))
+    return ingest.load_backlog(spark, table, raw_lines(spark, folder), landing_listing(spark, folder), progress)
+
+
+# --- publishing user counts --------------------------------------------------------------------
+def _collections(spark: SparkSession, label: str) -> uc.CountCollections:
+    return uc.CountCollections(spark, work_path(spark, label))
+
+
+def user_count_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly and daily distinct users over the whole table, both collections overwritten."""
+    events = stored_events(spark, folder)
+    return uc.full_refresh(spark, scan_full(events), _collections(spark, "full-refresh"))
+
+
+def user_count_day_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Recount the run date from its partition only and replace it in both collections."""
+    return uc.refresh_day(spark, stored_events(spark, folder), RUN_DATE, _collections(spark, "day-refresh"))
+
+
+def user_count_range_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Recount the dates of [RANGE_START, RANGE_END) and replace them in both collections."""
+    return uc.refresh_range(
+        spark, stored_events(spark, folder), RANGE_START, RANGE_END, _collections(spark, "range-refresh")
+    )
+
+
+def user_count_backfill_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """One-day refreshes for every date of the table, resumable; both collections afterwards."""
+    progress = ingest.ProgressLog(spark, work_path(spark, "backfill-progress"))
+    return uc.backfill_by_day(spark, stored_events(spark, folder), _collections(spark, "backfill"), progress)
+
+
+def daily_count_append_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily collection after a full publish and a plain append of the run date's recount."""
+    events = stored_events(spark, folder)
+    collections = _collections(spark, "append-log")
+    uc.full_refresh(spark, scan_full(events), collections)
+    uc.append_day(spark, events, RUN_DATE, collections)
+    return collections.daily.read()
+
+
+def events_user_count_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Full hourly and daily counts over the shared ``events`` table taken as stand-in event rows."""
+    prepare_session(spark)
+    events = read_table(spark, folder, "events")
+    stand_in = events.select(
+        F.date_trunc("second", F.col("ts").cast("timestamp")).alias("event_time"), "user_id"
+    )
+    return uc.full_refresh(spark, stand_in, _collections(spark, "events-refresh"))
+
+
+def ingest_then_recount_touched_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Nightly cycle: merge landed files, then recount every date the valid lines touched."""
+    raw = raw_lines(spark, folder)
+    table = restored_table(spark, folder, "nightly-table")
+    merged = ingest.incremental_merge(spark, table, raw, landing_listing(spark, folder))
+    touched = touched_dates(raw)
+    return uc.refresh_dates(spark, merged, touched, _collections(spark, "nightly"))
+
+
+def touched_dates(raw: DataFrame) -> list:
+    """UTC dates of the valid lines (at most one per calendar day)."""
+    dates = conform_lines(raw).select(F.to_date("event_time").alias("d")).distinct()
+    return sorted(r["d"] for r in dates.collect())
+
+
+def end_to_end_full_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Full load of every landed file, then full hourly and daily counts over the new table."""
+    table = EventTable(spark, work_path(spark, "end-to-end-table"))
+    loaded = ingest.full_load(spark, table, raw_lines(spark, folder), landing_listing(spark, folder))
+    return uc.full_refresh(spark, scan_full(loaded), _collections(spark, "end-to-end"))
+
+
+# --- forecast ----------------------------------------------------------------------------------
+def daily_user_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next seven days of daily distinct users, forecast from the daily count history."""
+    return forecast.forecast_daily_users(act.daily_user_count(stored_events(spark, folder)), horizon=7)

@@ -1,33 +1,20 @@
-"""Stored-table counts and scans against their DuckDB reference SQL."""
+"""Every job with reference SQL, compared value by value with DuckDB over the same tables."""
 
 import pytest
 from compare import assert_same
 
 from footfall.plans import warehouse
-from footfall.plans.sql import reference_sql
+from footfall.plans.sql import available, reference_sql
 
-QUERIES = [
-    "daily_user_count",
-    "hourly_user_count",
-    "distinct_user_hours",
-    "distinct_user_days",
-    "hourly_user_count_calendar",
-    "weekly_user_count",
-    "monthly_user_count",
-    "monthly_user_count_map",
-    "daily_user_count_by_event_type",
-    "hourly_user_count_by_event_type",
-    "daily_user_count_by_top_category",
-    "table_scan_day",
-    "week_partition_scan",
-]
+NAMES = available()
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, sf001, name):
     assert_same(getattr(warehouse, name)(spark, sf001), sf001, reference_sql(name))
 
 
-@pytest.mark.parametrize("name", ["daily_user_count", "hourly_user_count", "daily_user_count_by_event_type"])
+@pytest.mark.parametrize("name", NAMES)
 def test_odd_tables(spark, odd, name):
+    """Nulls, repeated rows and repeated keys."""
     assert_same(getattr(warehouse, name)(spark, odd), odd, reference_sql(name))
