@@ -167,22 +167,33 @@ def daily_funnel_users(events: DataFrame) -> DataFrame:
     )
 
 
-def user_sessions(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Each user's events grouped into sessions split by at least ``gap`` of inactivity.
+def gap_sessions(events: DataFrame, gap_seconds: int) -> DataFrame:
+    """(user_id, session window) groups where a gap of ``gap_seconds`` or more starts a new session.
 
-    Built on Spark's session windows: an event extends its session by ``gap``,
-    so ``session_end`` is the last event plus the gap. Sessions are merged per
-    map partition before the shuffle on the user (see ``prepare_session``), so a
-    very active user does not arrive whole in one task.
+    Spark's session window joins two events exactly one gap apart, so the
+    window is one microsecond shorter than the gap and the session end adds the
+    microsecond back: the end is the last event plus the gap.
     """
-    sessions = (
-        activity(events)
-        .groupBy(USER, F.session_window("event_time", gap).alias("s"))
-        .agg(F.count("*").alias("events"))
-    )
-    return sessions.select(
+    window = F.session_window("event_time", f"{gap_seconds * 1_000_000 - 1} microseconds")
+    return events.groupBy(USER, window.alias("s"))
+
+
+def session_columns() -> list:
+    """session_start, session_end (last event + gap) and events of :func:`gap_sessions` groups."""
+    return [
         USER,
         F.col("s.start").alias("session_start"),
-        F.col("s.end").alias("session_end"),
+        (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
         "events",
-    )
+    ]
+
+
+def user_sessions(events: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
+    """Each user's events grouped into sessions split by at least ``gap_seconds`` of inactivity.
+
+    Built on Spark's session windows. Sessions are merged per map partition
+    before the shuffle on the user (see ``prepare_session``), so a very active
+    user does not arrive whole in one task.
+    """
+    sessions = gap_sessions(activity(events), gap_seconds).agg(F.count("*").alias("events"))
+    return sessions.select(*session_columns())
