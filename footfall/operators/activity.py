@@ -53,16 +53,24 @@ def daily_user_count(events: DataFrame) -> DataFrame:
 
 
 def user_counts(events: DataFrame) -> DataFrame:
-    """Hourly and daily distinct users from one read: daily rows carry a null ``hour``.
-
-    Distinct (user, date, hour) triples are formed once; the hourly count is a
-    plain count of them and the daily count de-duplicates users across hours.
-    Both come from the same de-duplicated input in one plan.
+    """Hourly and daily distinct users in one pass: daily rows carry a null ``hour``.
+
+    One aggregation per (date, user) keeps the set of UTC hours the user was
+    active as a 24-bit mask (combined map-side, so a very active user costs
+    one row per map task). Each (date, user) then yields one row per active
+    hour plus one row with a null hour, and a single count per (date, hour)
+    gives both results: hourly users and, under the null hour, daily users.
+    Two shuffles in a straight line, no union of separate counts.
     """
-    user_hours = distinct_user_hours(events)
-    hourly = user_hours.groupBy("event_date", "hour").agg(F.count("*").alias("user_count"))
-    daily = user_hours.groupBy("event_date").agg(F.count_distinct(USER).alias("user_count"))
-    return hourly.unionByName(daily.select("event_date", F.lit(None).cast("int").alias("hour"), "user_count"))
+    per_user_day = _dated(events).groupBy("event_date", USER).agg(
+        F.bit_or(F.expr("shiftleft(1, hour)")).alias("hours")
+    )
+    active_hours = F.expr("filter(sequence(0, 23), h -> (shiftright(hours, h) & 1) = 1)")
+    slots = per_user_day.select(
+        "event_date",
+        F.explode(F.concat(F.array(F.lit(None).cast("int")), active_hours)).alias("hour"),
+    )
+    return slots.groupBy("event_date", "hour").agg(F.count("*").alias("user_count"))
 
 
 def hourly_user_count_calendar(events: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from footfall.operators.conform import conform_lines, quarantine_lines
 from footfall.operators.upsert import change_log
 from footfall.plans import ingest
 from footfall.plans import user_counts as uc
+from footfall.functions.timekeys import dates_between
 from footfall.session import prepare_session, work_path
 from footfall.sources.event_table import EventTable, scan_day, scan_full, scan_partition
 from footfall.sources.tables import read_table
@@ -283,14 +284,16 @@ def user_count_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_count_day_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Recount the run date from its partition only and replace it in both collections."""
-    return uc.refresh_day(spark, stored_events(spark, folder), RUN_DATE, _collections(spark, "day-refresh"))
+    collections = _collections(spark, "day-refresh")
+    uc.refresh_day(spark, stored_events(spark, folder), RUN_DATE, collections)
+    return collections.read_combined([RUN_DATE])
 
 
 def user_count_range_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Recount the dates of [RANGE_START, RANGE_END) and replace them in both collections."""
-    return uc.refresh_range(
-        spark, stored_events(spark, folder), RANGE_START, RANGE_END, _collections(spark, "range-refresh")
-    )
+    collections = _collections(spark, "range-refresh")
+    uc.refresh_range(spark, stored_events(spark, folder), RANGE_START, RANGE_END, collections)
+    return collections.read_combined(dates_between(RANGE_START, RANGE_END))
 
 
 def user_count_backfill_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,7 +327,9 @@ def ingest_then_recount_touched_days(spark: SparkSession, folder: str) -> DataFr
     table = restored_table(spark, folder, "nightly-table")
     merged = ingest.incremental_merge(spark, table, raw, landing_listing(spark, folder))
     touched = touched_dates(raw)
-    return uc.refresh_dates(spark, merged, touched, _collections(spark, "nightly"))
+    collections = _collections(spark, "nightly")
+    uc.refresh_dates(spark, merged, touched, collections)
+    return collections.read_combined(touched)
 
 
 def touched_dates(raw: DataFrame) -> list:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -56,3 +56,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/footfall/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before CPU-heavy per-row parsing, when the scan is too coarse.
+
+    A large input already arrives in many splits and is returned unchanged. A
+    scan with fewer splits than the cluster's default parallelism (a small
+    file, a single row group) is redistributed round-robin, so parsing does
+    not run in one task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
