@@ -349,3 +349,14 @@ def end_to_end_full_run(spark: SparkSession, folder: str) -> DataFrame:
 def daily_user_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next seven days of daily distinct users, forecast from the daily count history."""
     return forecast.forecast_daily_users(act.daily_user_count(stored_events(spark, folder)), horizon=7)
+
+
+# --- plain scans and SQL ---------------------------------------------------------------------
+def table_scan_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Time and user of every stored event (a two-column read of the whole table)."""
+    return scan_full(stored_events(spark, folder))
+
+
+def sql_over_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly distinct users written as SQL text over the event table named as a temporary view."""
+    return act.sql_over_view(spark, stored_events(spark, folder), "stored_events", act.HOURLY_COUNT_SQL)
