@@ -64,8 +64,10 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     A large input already arrives in many splits and is returned unchanged. A
     scan with fewer splits than the cluster's default parallelism (a small
     file, a single row group) is redistributed round-robin, so parsing does
-    not run in one task.
+    not run in one task. Streams are returned unchanged.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
