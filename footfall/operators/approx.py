@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.timekeys import event_date, event_hour
 from footfall.operators.activity import activity
-from footfall.operators.engagement import calendar
+from footfall.operators.engagement import fill_calendar
 
 USER = "user_id"
 # Relative standard error of the plain approximate counts.
@@ -75,10 +75,10 @@ def approx_rolling_user_count(events: DataFrame, days: int = 30) -> DataFrame:
         "sketch",
     )
     merged = spread.groupBy("event_date").agg(F.hll_union_agg("sketch").alias("sketch"))
-    dates = calendar(sketches.select("event_date"))
-    return dates.join(merged, "event_date", "left").select(
-        "event_date",
-        F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("long").alias("user_count"),
+    # Windows of the last active date reach ``days - 1`` dates past it; dates no window covers get 0.
+    estimates = merged.select("event_date", F.hll_sketch_estimate("sketch").alias("user_count"))
+    return fill_calendar(estimates, trailing=days - 1).select(
+        "event_date", F.coalesce("user_count", F.lit(0)).cast("long").alias("user_count")
     )
 
 

@@ -25,16 +25,40 @@ def calendar(user_days: DataFrame) -> DataFrame:
     )
 
 
-def rolling_user_count(events: DataFrame, days: int) -> DataFrame:
-    """Distinct users active in the trailing ``days`` dates ending on each date, every date listed.
-
-    A user active on date d is counted on dates d .. d + days - 1. Each user's
-    active dates are merged into runs whose coverage intervals touch (next
-    active date at most ``days`` after the previous one); a run adds +1 on its
-    first date and -1 on ``days`` after its last date. The count of a date is
-    the running sum of these changes. Work is linear in the (user, date) pairs,
-    with no expansion by the window length; the running sum covers one row per
-    calendar date.
+def fill_calendar(per_date: DataFrame, trailing: int = 0) -> DataFrame:
+    """Rows of a small per-date table ordered by date, with every missing date in between added.
+
+    ``per_date`` has ``event_date`` and numeric columns; added dates carry
+    nulls. The result runs from the first date to ``trailing`` days before
+    the last one. It is one ordered pass over the small table (one row per
+    date), so no second scan computes the bounds.
+    """
+    ordered = Window.orderBy("event_date")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    nxt = F.lead("event_date").over(ordered)
+    spans = per_date.select(
+        "*",
+        F.sequence("event_date", F.coalesce(F.date_sub(nxt, 1), F.col("event_date"))).alias("_dates"),
+        F.date_sub(F.max("event_date").over(whole), trailing).alias("_last"),
+    )
+    filled = spans.select("*", F.posexplode("_dates").alias("_i", "_date"))
+    return filled.where(F.col("_date") <= F.col("_last")).select(
+        F.col("_date").alias("event_date"),
+        *[F.when(F.col("_i") == 0, F.col(c)).alias(c) for c in per_date.columns if c != "event_date"],
+    )
+
+
+def user_day_changes(events: DataFrame, days: int) -> DataFrame:
+    """Per date: new users, active users, and the change in users active in the trailing ``days`` dates.
+
+    One window per user over the de-duplicated (user, date) pairs gives each
+    active date its previous and next active date. A user active on date d
+    counts on dates d .. d + days - 1; the user's active dates merge into runs
+    whose coverage intervals touch (next active date at most ``days`` later).
+    A run adds +1 on its first date and -1 on ``days`` after its last date;
+    the running sum of these changes is the trailing count. The first active
+    date of a user makes them new that date. Work is linear in the (user,
+    date) pairs with no expansion by the window length.
     """
     ud = distinct_user_days(events)
     per_user = Window.partitionBy(USER).orderBy("event_date")
@@ -43,55 +67,74 @@ def rolling_user_count(events: DataFrame, days: int) -> DataFrame:
         F.lag("event_date").over(per_user).alias("prev"),
         F.lead("event_date").over(per_user).alias("next"),
     )
-    starts = edges.where(
-        F.col("prev").isNull() | (F.datediff("event_date", "prev") > days)
-    ).select("event_date", F.lit(1).alias("delta"))
-    ends = edges.where(F.col("next").isNull() | (F.datediff("next", "event_date") > days)).select(
-        F.date_add("event_date", days).alias("event_date"), F.lit(-1).alias("delta")
+    starts = F.col("prev").isNull() | (F.datediff("event_date", "prev") > days)
+    ends = F.col("next").isNull() | (F.datediff("next", "event_date") > days)
+    rows = edges.select(
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("event_date").alias("event_date"),
+                    starts.cast("int").alias("delta"),
+                    F.lit(1).alias("active"),
+                    F.col("prev").isNull().cast("int").alias("new"),
+                ),
+                F.when(
+                    ends,
+                    F.struct(
+                        F.date_add("event_date", days).alias("event_date"),
+                        F.lit(-1).alias("delta"),
+                        F.lit(0).alias("active"),
+                        F.lit(0).alias("new"),
+                    ),
+                ),
+            )
+        ).alias("c")
+    ).where(F.col("c").isNotNull())
+    return rows.groupBy(F.col("c.event_date").alias("event_date")).agg(
+        F.sum("c.delta").alias("delta"), F.sum("c.active").alias("active"), F.sum("c.new").alias("new")
     )
-    changes = starts.unionByName(ends).groupBy("event_date").agg(F.sum("delta").alias("delta"))
-    # One row per calendar date: the running sum is a single ordered pass over a few thousand rows.
+
+
+def rolling_and_daily(events: DataFrame, days: int) -> DataFrame:
+    """Every date from the first to the last active date: daily, new and trailing-``days`` users."""
+    changes = user_day_changes(events, days)
+    # The last change lies ``days`` after the last active date.
+    filled = fill_calendar(changes, trailing=days)
     running = Window.orderBy("event_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        calendar(ud)
-        .join(changes, "event_date", "left")
-        .select(
-            "event_date",
-            F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("long").alias("user_count"),
-        )
+    return filled.select(
+        "event_date",
+        F.coalesce("active", F.lit(0)).cast("long").alias("daily_users"),
+        F.coalesce("new", F.lit(0)).cast("long").alias("new_users"),
+        F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("long").alias("rolling_users"),
+    )
+
+
+def rolling_user_count(events: DataFrame, days: int) -> DataFrame:
+    """Distinct users active in the trailing ``days`` dates ending on each date, every date listed."""
+    return rolling_and_daily(events, days).select(
+        "event_date", F.col("rolling_users").alias("user_count")
     )
 
 
 def daily_stickiness(events: DataFrame, days: int = 30) -> DataFrame:
     """Per date with events: daily users, users of the trailing ``days`` dates, and their ratio."""
-    ud = distinct_user_days(events)
-    daily = ud.groupBy("event_date").agg(F.count("*").alias("daily_users"))
-    monthly = rolling_user_count(events, days).withColumnRenamed("user_count", "monthly_users")
-    return daily.join(monthly, "event_date").select(
+    both = rolling_and_daily(events, days).where(F.col("daily_users") > 0)
+    return both.select(
         "event_date",
         "daily_users",
-        "monthly_users",
-        (F.col("daily_users") / F.col("monthly_users")).cast("double").alias("stickiness"),
+        F.col("rolling_users").alias("monthly_users"),
+        (F.col("daily_users") / F.col("rolling_users")).cast("double").alias("stickiness"),
     )
 
 
 def new_and_returning_users(events: DataFrame) -> DataFrame:
     """Per date with events: active users, first-time users and users seen on an earlier date."""
-    ud = distinct_user_days(events)
-    active = ud.groupBy("event_date").agg(F.count("*").alias("active_users"))
-    first = (
-        ud.groupBy(USER)
-        .agg(F.min("event_date").alias("event_date"))
-        .groupBy("event_date")
-        .agg(F.count("*").alias("new_users"))
-    )
-    joined = active.join(first, "event_date", "left")
-    new = F.coalesce("new_users", F.lit(0)).cast("long")
-    return joined.select(
+    both = rolling_and_daily(events, 1).where(F.col("daily_users") > 0)
+    return both.select(
         "event_date",
-        F.col("active_users").cast("long").alias("active_users"),
-        new.alias("new_users"),
-        (F.col("active_users") - new).cast("long").alias("returning_users"),
+        F.col("daily_users").alias("active_users"),
+        "new_users",
+        (F.col("daily_users") - F.col("new_users")).alias("returning_users"),
     )
 
 
@@ -109,10 +152,10 @@ def weekly_cohort_retention(events: DataFrame) -> DataFrame:
     counts = with_cohort.groupBy(
         "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
     ).agg(F.count("*").alias("users"))
-    sizes = counts.where(F.col("weeks_since") == 0).select(
-        "cohort_week", F.col("users").alias("cohort_size")
-    )
-    return counts.join(sizes, "cohort_week").select("cohort_week", "weeks_since", "users", "cohort_size")
+    # Cohort size is the week-0 count, read off the small count table in the same pass.
+    per_cohort = Window.partitionBy("cohort_week")
+    size = F.max(F.when(F.col("weeks_since") == 0, F.col("users"))).over(per_cohort)
+    return counts.select("cohort_week", "weeks_since", "users", size.alias("cohort_size"))
 
 
 def user_activity_summary(events: DataFrame) -> DataFrame:

@@ -27,7 +27,10 @@ def forecast_daily_users(daily: DataFrame, horizon: int = 7, history: int = 28)
 
     Columns: event_date, user_count (rounded point forecast, never negative),
     lower, upper (approximate 95% interval), trend (the trend part alone).
+    The daily table (one row per date) is checkpointed first, so the fitted
+    parameters' subqueries read it instead of recomputing it from the events.
     """
+    daily = daily.select("event_date", "user_count").checkpoint(eager=True)
     last = daily.agg(F.max("event_date")).scalar()
     recent = daily.where(F.col("event_date") > F.date_sub(last, history)).select(
         "event_date",

@@ -7,10 +7,10 @@ after the count is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.activity import daily_user_count, hourly_user_count
+from footfall.operators.activity import hourly_user_count, user_counts
 
 
 def peak_hour_per_day(events: DataFrame) -> DataFrame:
@@ -27,36 +27,45 @@ def peak_hour_per_day(events: DataFrame) -> DataFrame:
 
 
 def hour_of_day_profile(spark: SparkSession, events: DataFrame) -> DataFrame:
-    """24 rows: per hour of day, days with any event, mean users over those days (0 when empty), max users."""
-    hourly = hourly_user_count(events)
-    # Number of dates with events, as a scalar subquery evaluated once.
-    days = hourly.agg(F.count_distinct("event_date")).scalar()
-    per_hour = hourly.groupBy("hour").agg(
-        F.sum("user_count").alias("total"), F.max("user_count").alias("max_users")
+    """24 rows: per hour of day, days with any event, mean users over those days (0 when empty), max users.
+
+    One pass: the combined counts give each date's hourly rows and one daily
+    row (null hour); grouping them by hour yields the per-hour sums and maxima
+    and, under the null hour, the number of dates.
+    """
+    per_hour = user_counts(events).groupBy("hour").agg(
+        F.sum("user_count").alias("total"), F.max("user_count").alias("max_users"), F.count("*").alias("rows")
     )
+    whole = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    with_days = per_hour.select(
+        "hour", "total", "max_users", F.max(F.when(F.col("hour").isNull(), F.col("rows"))).over(whole).alias("days")
+    ).where(F.col("hour").isNotNull())
     hours = spark.range(24).select(F.col("id").cast("int").alias("hour"))
+    days = F.coalesce(F.max("days").over(whole), F.lit(0))
     return (
-        hours.join(per_hour, "hour", "left")
-        .withColumn("days", days)
+        hours.join(with_days, "hour", "left")
         .select(
             "hour",
-            F.col("days").cast("long").alias("days"),
-            F.when(F.col("days") > 0, F.coalesce("total", F.lit(0)) / F.col("days"))
-            .otherwise(F.lit(0.0))
-            .cast("double")
-            .alias("avg_users"),
+            days.cast("long").alias("days"),
+            F.when(days > 0, F.coalesce("total", F.lit(0)) / days).otherwise(F.lit(0.0)).cast("double").alias("avg_users"),
             F.coalesce("max_users", F.lit(0)).cast("long").alias("max_users"),
         )
     )
 
 
 def hourly_daily_consistency(events: DataFrame) -> DataFrame:
-    """Per date: daily users, largest and summed hourly users, and whether max <= daily <= sum."""
-    hourly = hourly_user_count(events).groupBy("event_date").agg(
-        F.max("user_count").alias("max_hourly_users"), F.sum("user_count").alias("sum_hourly_users")
+    """Per date: daily users, largest and summed hourly users, and whether max <= daily <= sum.
+
+    Hourly and daily counts come from the same one-pass count, so the events
+    are read once; a date's check is an aggregation over its 25 count rows.
+    """
+    counts = user_counts(events)
+    hourly = F.col("hour").isNotNull()
+    joined = counts.groupBy("event_date").agg(
+        F.max(F.when(~hourly, F.col("user_count"))).alias("daily_users"),
+        F.max(F.when(hourly, F.col("user_count"))).alias("max_hourly_users"),
+        F.sum(F.when(hourly, F.col("user_count"))).alias("sum_hourly_users"),
     )
-    daily = daily_user_count(events).withColumnRenamed("user_count", "daily_users")
-    joined = daily.join(hourly, "event_date")
     return joined.select(
         "event_date",
         F.col("daily_users").cast("long").alias("daily_users"),

@@ -72,3 +72,21 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+# Largest listing (rows) shipped whole to every task; about 100 bytes a row.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark a lookup side for broadcast only when its measured row count is within ``row_limit``.
+
+    Counting a small lookup table (a landing listing, a partition list) is a
+    cheap job and gives a proven size bound. Beyond the bound the side is
+    returned as is and Spark shuffles both sides, splitting skewed keys.
+    """
+    from pyspark.sql import functions as F
+
+    if df.count() <= row_limit:
+        return F.broadcast(df)
+    return df

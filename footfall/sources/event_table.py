@@ -122,9 +122,9 @@ class EventTable:
         files it read, so reloading a file does not repeat its rejected lines.
         """
         mode_option = "static" if replace_all else "dynamic"
+        # No shuffle: each task writes the rejected lines it holds, per file.
         (
-            rejected.repartition("source_file")
-            .write.mode("overwrite")
+            rejected.write.mode("overwrite")
             .option("partitionOverwriteMode", mode_option)
             .partitionBy("source_file")
             .parquet(self.quarantine)
