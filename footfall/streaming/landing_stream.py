@@ -24,6 +24,7 @@ files in another column order need the batch reader in ``sources.landed_csv``.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,15 +66,28 @@ def landing_stream(spark: SparkSession, root: str, pattern: str = "*/*/*.csv", f
     )
 
 
-def _current_batch_watermark(spark: SparkSession) -> None:
-    """Filter late lines with the watermark of the current micro-batch.
+_ALLOW_MULTIPLE = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+
+@contextlib.contextmanager
+def _current_batch_watermark(spark: SparkSession):
+    """Start a query that filters late lines with the watermark of the current micro-batch.
 
     Since Spark 3.4 late lines are filtered with the previous micro-batch's
     watermark, so that chained stateful operators agree; these streams have a
     single stateful operator, and the rule is the watermark computed from all
-    earlier micro-batches.
+    earlier micro-batches. A query keeps a copy of the session settings taken
+    when it starts, so the caller's setting is restored right after.
     """
-    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    previous = spark.conf.get(_ALLOW_MULTIPLE, None)
+    spark.conf.set(_ALLOW_MULTIPLE, "false")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_ALLOW_MULTIPLE)
+        else:
+            spark.conf.set(_ALLOW_MULTIPLE, previous)
 
 
 def _run(query: StreamingQuery, until_done: bool) -> None:
@@ -133,7 +147,6 @@ def hourly_user_count_stream(
     replaced in the hourly collection. State for an hour is dropped once the
     watermark passes its end.
     """
-    _current_batch_watermark(spark)
     valid = conform_lines(lines).select("event_time", "user_id")
     pairs = (
         valid.withWatermark("event_time", WATERMARK_DELAY)
@@ -159,7 +172,8 @@ def hourly_user_count_stream(
         if dates:
             collection.replace_dates(_counted_dates(pairs_path, spark, dates), dates)
 
-    query = _writer(pairs, f"{work}/checkpoint", available_now).outputMode("update").foreachBatch(publish).start()
+    with _current_batch_watermark(spark):
+        query = _writer(pairs, f"{work}/checkpoint", available_now).outputMode("update").foreachBatch(publish).start()
     _run(query, available_now)
     return query
 
@@ -271,14 +285,14 @@ def distinct_key_stream(
     exactly one day older than the latest earlier event, so the delay carries
     one extra second (event times are whole seconds).
     """
-    _current_batch_watermark(spark)
     keys = (
         conform_lines(lines)
         .select("event_time", "user_id")
         .withWatermark("event_time", "24 hours 1 second")
         .dropDuplicates(["event_time", "user_id"])
     )
-    query = _writer(keys, f"{work}/checkpoint", available_now).format("parquet").outputMode("append").start(output)
+    with _current_batch_watermark(spark):
+        query = _writer(keys, f"{work}/checkpoint", available_now).format("parquet").outputMode("append").start(output)
     _run(query, available_now)
     return query
 
@@ -320,11 +334,16 @@ def session_stream(
     """
     valid = conform_lines(lines).select("user_id", "event_time")
     if watermark:
-        _current_batch_watermark(spark)
         valid = valid.withWatermark("event_time", watermark)
     sessions = gap_sessions(valid, gap_seconds).agg(F.count("*").alias("events")).select(*session_columns())
     if watermark:
-        query = _writer(sessions, f"{work}/checkpoint", available_now).format("parquet").outputMode("append").start(output)
+        with _current_batch_watermark(spark):
+            query = (
+                _writer(sessions, f"{work}/checkpoint", available_now)
+                .format("parquet")
+                .outputMode("append")
+                .start(output)
+            )
     else:
 
         def replace(batch: DataFrame, batch_id: int) -> None:
