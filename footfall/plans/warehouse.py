@@ -57,46 +57,57 @@ def landing_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- counts over the stored table -------------------------------------------------------------
 def daily_user_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct users per UTC date over the whole table (the daily collection's content)."""
     return act.daily_user_count(stored_events(spark, folder))
 
 
 def hourly_user_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct users per UTC date and hour over the whole table (the hourly collection's content)."""
     return act.hourly_user_count(stored_events(spark, folder))
 
 
 def distinct_user_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per user active in each UTC date and hour: the de-duplicated input of the hourly count."""
     return act.distinct_user_hours(stored_events(spark, folder))
 
 
 def distinct_user_days(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per user active on each UTC date: the de-duplicated input of the daily count."""
     return act.distinct_user_days(stored_events(spark, folder))
 
 
 def hourly_user_count_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly distinct users with the hour's start instant and its calendar parts, for dashboards."""
     return act.hourly_user_count_calendar(stored_events(spark, folder))
 
 
 def monthly_user_count_map(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per calendar month with a map from day of month to that day's distinct users."""
     return act.monthly_user_count_map(act.daily_user_count(stored_events(spark, folder)))
 
 
 def weekly_user_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users per stored (year, week) partition."""
     return act.weekly_user_count(stored_events(spark, folder))
 
 
 def monthly_user_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct users per calendar month (a user active on many days counts once)."""
     return act.monthly_user_count(stored_events(spark, folder))
 
 
 def daily_user_count_by_event_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users and stored rows per UTC date and event type, types exactly as stored."""
     return act.daily_user_count_by_event_type(stored_events(spark, folder))
 
 
 def hourly_user_count_by_event_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users per UTC date, hour and event type."""
     return act.hourly_user_count_by_event_type(stored_events(spark, folder))
 
 
 def daily_user_count_by_top_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users per UTC date and top-level category (category path before its first dot)."""
     return act.daily_user_count_by_top_category(stored_events(spark, folder))
 
 
@@ -113,34 +124,42 @@ def week_partition_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- engagement -------------------------------------------------------------------------------
 def rolling_7day_user_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users active in the trailing seven dates ending on each date, every date listed."""
     return eng.rolling_user_count(stored_events(spark, folder), 7)
 
 
 def rolling_30day_user_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users active in the trailing thirty dates ending on each date, every date listed."""
     return eng.rolling_user_count(stored_events(spark, folder), 30)
 
 
 def daily_stickiness(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily users over users of the trailing thirty dates, per date with events."""
     return eng.daily_stickiness(stored_events(spark, folder), 30)
 
 
 def new_and_returning_users_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date: active users split into first-time users and users seen on an earlier date."""
     return eng.new_and_returning_users(stored_events(spark, folder))
 
 
 def weekly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Users grouped by the Sunday-start week of their first event, counted in each later active week."""
     return eng.weekly_cohort_retention(stored_events(spark, folder))
 
 
 def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile per user: first and last event, active days, events, sessions and purchases."""
     return eng.user_activity_summary(stored_events(spark, folder))
 
 
 def daily_session_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct sessions, distinct users and stored rows per UTC date."""
     return eng.daily_session_count(stored_events(spark, folder))
 
 
 def daily_funnel_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date: users who viewed, carted, purchased, and both viewed and purchased."""
     return eng.daily_funnel_users(stored_events(spark, folder))
 
 
@@ -151,84 +170,106 @@ def user_sessions_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- profiles of the counts --------------------------------------------------------------------
 def peak_hour_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """For each date, the UTC hour with the most distinct users (earliest on a tie)."""
     return prof.peak_hour_per_day(stored_events(spark, folder))
 
 
 def hour_of_day_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """24 rows: per hour of day, the mean and largest distinct-user counts across dates."""
     return prof.hour_of_day_profile(spark, stored_events(spark, folder))
 
 
 def hourly_daily_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date, whether daily users lie between the largest and the summed hourly counts."""
     return prof.hourly_daily_consistency(stored_events(spark, folder))
 
 
 # --- approximations ---------------------------------------------------------------------------
 def approx_daily_user_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct users per UTC date (HyperLogLog), for dashboards where exact counts cost too much."""
     return apx.approx_daily_user_count(stored_events(spark, folder))
 
 
 def approx_hourly_user_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct users per UTC date and hour (HyperLogLog)."""
     return apx.approx_hourly_user_count(stored_events(spark, folder))
 
 
 def approx_weekly_user_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct users per stored (year, week) partition (HyperLogLog)."""
     return apx.approx_weekly_user_count(stored_events(spark, folder))
 
 
 def approx_rolling_30day_user_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct users of the trailing thirty dates, merged from one sketch per date."""
     return apx.approx_rolling_user_count(stored_events(spark, folder), 30)
 
 
 def approx_events_per_user_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date: active users and approximate median, 90th and 99th percentile of events per user."""
     return apx.approx_events_per_user_percentiles(stored_events(spark, folder))
 
 
 # --- raw lines and data quality --------------------------------------------------------------
 def conform_event_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid raw line as a typed event row with partition keys, before de-duplication."""
     return conform_lines(raw_lines(spark, folder))
 
 
 def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return quarantine_lines(raw_lines(spark, folder))
+    """Raw lines that cannot enter the event table, with the first failing check, set aside beside a table."""
+    table = EventTable(spark, work_path(spark, "quarantine-table"))
+    table.write_quarantine(quarantine_lines(raw_lines(spark, folder)), replace_all=True)
+    return table.read_quarantine()
 
 
 def parse_event_time_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw event-time text with its UTC instant, null when not a valid zoned time."""
     return qual.parse_event_time_texts(raw_lines(spark, folder))
 
 
 def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: lines, invalid, late and early lines, repeated lines, and whether it landed late."""
     return qual.file_quality_report(raw_lines(spark, folder), landing_listing(spark, folder))
 
 
 def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines occurring more than once across the landed files, with occurrences and files."""
     return qual.duplicate_line_report(raw_lines(spark, folder))
 
 
 def key_collision_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that valid landed lines give with differing values, which the upsert must collapse."""
     return qual.key_collision_report(raw_lines(spark, folder))
 
 
 def brand_variant_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Brand names written in several forms that differ only by case or surrounding white space."""
     return qual.brand_variant_report(raw_lines(spark, folder))
 
 
 def event_table_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The event table's invariants: keys present and unique, partition columns matching the time, whole seconds."""
     return qual.event_table_audit(stored_events(spark, folder))
 
 
 def partition_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """The table's (year, week) partitions with row counts, distinct users and time range."""
     return qual.partition_inventory(stored_events(spark, folder))
 
 
 def batch_partition_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The (year, week) partitions the landed files' valid lines fall in, and whether each exists."""
     return qual.batch_partition_list(raw_lines(spark, folder), stored_events(spark, folder))
 
 
 def event_day_partition_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Each UTC date with events mapped to its calendar parts, US week, partition and day bounds."""
     return qual.event_day_partition_keys(stored_events(spark, folder))
 
 
 def merge_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """For every key the landed files bring: whether the merge inserts it, changes it or leaves it unchanged."""
     return change_log(
         stored_events(spark, folder), conform_lines(raw_lines(spark, folder)), landing_listing(spark, folder)
     )

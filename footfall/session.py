@@ -58,18 +58,25 @@ def work_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/footfall/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before CPU-heavy per-row parsing, when the scan is too coarse.
+# Input size (bytes, from file sizes) above which a coarse scan is spread before parsing.
+SPREAD_MIN_BYTES = 64 * 1024 * 1024
 
-    A large input already arrives in many splits and is returned unchanged. A
-    scan with fewer splits than the cluster's default parallelism (a small
-    file, a single row group) is redistributed round-robin, so parsing does
-    not run in one task. Streams are returned unchanged.
+
+def spread_for_parsing(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Spread rows over the cluster before per-row parsing, when a large input arrives in few splits.
+
+    Unsplittable inputs (compressed CSV files, single large row groups) can
+    arrive in fewer splits than the cluster has cores; above ``min_bytes``
+    (the plan's size estimate, taken from file sizes without running a job)
+    they are redistributed round-robin so parsing does not run in a few
+    tasks. Inputs with enough splits, small inputs and streams are returned
+    unchanged.
     """
     if df.isStreaming:
         return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if size >= min_bytes and df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 
