@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.session import checkpoint_root
+
 
 def _days(d: Column) -> Column:
     """Days since 1970-01-01 as a double (the trend's x)."""
@@ -30,6 +32,7 @@ def forecast_daily_users(daily: DataFrame, horizon: int = 7, history: int = 28)
     The daily table (one row per date) is checkpointed first, so the fitted
     parameters' subqueries read it instead of recomputing it from the events.
     """
+    checkpoint_root(daily.sparkSession)
     daily = daily.select("event_date", "user_count").checkpoint(eager=True)
     last = daily.agg(F.max("event_date")).scalar()
     recent = daily.where(F.col("event_date") > F.date_sub(last, history)).select(

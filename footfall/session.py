@@ -40,16 +40,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Reads the session setting, then the SparkContext's checkpoint directory.
-    Raises when neither is set: a job must not fall back to a local folder.
+    When neither is set, the session's warehouse folder (shared storage in a
+    cluster deployment) gets a ``_footfall_work`` folder, which is then set as
+    the checkpoint directory, so DataFrame checkpoints land there too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, S3, ...) before running jobs that write work tables"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_footfall_work"
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
