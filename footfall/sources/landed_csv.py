@@ -56,6 +56,19 @@ def header_layouts(reader, paths: list[str]) -> dict[tuple[str, ...], list[str]]
     return groups
 
 
+def _require_headers(spark: SparkSession, paths: list[str], layouts: dict) -> None:
+    """Every listed non-empty file must have been recognised by its header."""
+    found = {qualified(spark, p) for group in layouts.values() for p in group}
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        if qualified(spark, path) in found:
+            continue
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        if p.getFileSystem(conf).getFileStatus(p).getLen() > 0:
+            raise ValueError(f"{path}: first line is not a header naming the nine event columns")
+
+
 def read_landed_csv(
     spark: SparkSession,
     root: str,
@@ -80,6 +93,8 @@ def read_landed_csv(
         layouts = {tuple(CSV_COLUMNS): paths}
     else:
         layouts = header_layouts(spark.read.options(**options), paths)
+        if files is not None:
+            _require_headers(spark, paths, layouts)
 
     out = None
     for layout, group in layouts.items():

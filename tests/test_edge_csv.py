@@ -108,3 +108,26 @@ def test_bad_path_leaves_table(spark, landing, scratch):
         missing = read_landed_csv(spark, landing, files=["landing/nowhere/missing.csv"])
         ingest.full_load(spark, table, missing, _listing(spark, ["landing/nowhere/missing.csv"]))
     assert sorted(table.read().collect()) == before
+
+
+def test_commands_load_and_count(spark, landing, scratch):
+    from footfall.plans import commands
+    from footfall.plans.user_counts import CountCollections
+
+    table = os.path.join(scratch, "cli-table")
+    out = os.path.join(scratch, "cli-counts")
+    commands.main(["load", "--table", table, "--landing", landing, "--file", "landing/b1/batch1.csv", "--full"], spark)
+    commands.main(["load", "--table", table, "--landing", landing, "--file", "landing/b2/batch2.csv"], spark)
+    assert EventTable(spark, table).read().count() == 10
+    commands.main(["count", "--table", table, "--collections", out], spark)
+    daily = {r.event_date.isoformat(): r.user_count for r in CountCollections(spark, out).daily.read().collect()}
+    assert daily == {"2019-01-01": 1, "2019-10-05": 3, "2019-10-06": 3, "2019-12-29": 1}
+
+
+def test_file_without_header_is_refused(spark, scratch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(os.path.join(root, "landing"))
+    with open(os.path.join(root, "landing", "bare.csv"), "w") as f:
+        f.write("2019-10-05 10:00:00 UTC,view,101,7,a,b,1.0,1,s1\n")
+    with pytest.raises(ValueError):
+        read_landed_csv(spark, root, files=["landing/bare.csv"])
