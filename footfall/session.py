@@ -59,7 +59,7 @@ def work_path(spark: SparkSession, label: str) -> str:
 
 
 # Input size (bytes, from file sizes) above which a coarse scan is spread before parsing.
-SPREAD_MIN_BYTES = 64 * 1024 * 1024
+SPREAD_MIN_BYTES = 1024 * 1024
 
 
 def spread_for_parsing(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:

@@ -35,6 +35,18 @@ def ordered_for_write(df: DataFrame) -> DataFrame:
     )
 
 
+def stage_rows(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    """Write event rows in table layout (range-partitioned, sorted) to ``folder`` and read them back.
+
+    Staging cuts the lineage, survives executor loss, and lets a later
+    replace copy the files with a local sort only.
+    """
+    ordered_for_write(rows.select(*EVENT_COLUMNS)).write.mode("errorifexists").partitionBy(
+        *PARTITION_COLUMNS
+    ).parquet(folder)
+    return spark.read.schema(EVENT_SCHEMA).parquet(folder).select(*EVENT_COLUMNS)
+
+
 class EventTable:
     """The event table at ``location``; invalid lines are kept beside it under ``quarantine``."""
 
@@ -101,16 +113,24 @@ class EventTable:
         return self.read().where((F.col("year") * 100 + F.col("week")).isin(codes))
 
     # writes -------------------------------------------------------------------------------
-    def replace_all(self, staged: DataFrame) -> None:
-        """Replace the whole table with already staged rows."""
-        ordered_for_write(staged.select(*EVENT_COLUMNS)).write.mode("overwrite").partitionBy(
-            *PARTITION_COLUMNS
-        ).parquet(self.location)
+    @staticmethod
+    def _laid_out(rows: DataFrame, ordered: bool) -> DataFrame:
+        rows = rows.select(*EVENT_COLUMNS)
+        if ordered:
+            # Staged files are already range-partitioned; a local sort restores order within each task.
+            return rows.sortWithinPartitions(*PARTITION_COLUMNS, *KEY_COLUMNS)
+        return ordered_for_write(rows)
+
+    def replace_all(self, staged: DataFrame, ordered: bool = False) -> None:
+        """Replace the whole table with already staged rows (``ordered``: staged by :func:`stage_rows`)."""
+        self._laid_out(staged, ordered).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(
+            self.location
+        )
         self._register()
 
-    def replace_partitions(self, staged: DataFrame) -> None:
+    def replace_partitions(self, staged: DataFrame, ordered: bool = False) -> None:
         """Replace only the (year, week) partitions present in the staged rows."""
-        ordered_for_write(staged.select(*EVENT_COLUMNS)).write.mode("overwrite").option(
+        self._laid_out(staged, ordered).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(*PARTITION_COLUMNS).parquet(self.location)
         self._register()

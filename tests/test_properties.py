@@ -82,3 +82,18 @@ def test_full_load_reload_changes_nothing(spark, scratch):
     first = rows_of(ingest.full_load(spark, table, raw, files))
     again = rows_of(ingest.incremental_merge(spark, table, raw, files))
     assert first == again
+
+
+def test_table_files_are_sorted_by_time_and_user(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    loaded = warehouse.ingest_full_load(spark, _sf("sf0.01"))
+    location = loaded.inputFiles()[0].split("/year=")[0].replace("file:", "")
+    files = glob.glob(f"{location}/year=*/week=*/*.parquet")
+    assert files
+    for path in files:
+        t = pq.read_table(path, columns=["event_time", "user_id"]).to_pylist()
+        keys = [(r["event_time"], r["user_id"]) for r in t]
+        assert keys == sorted(keys), path
