@@ -4,6 +4,8 @@ to the full run, and the upsert never changing a count."""
 import datetime as dt
 import os
 
+import pytest
+
 from compare import rows_of
 
 from footfall.operators.activity import user_counts
@@ -84,12 +86,13 @@ def test_full_load_reload_changes_nothing(spark, scratch):
     assert first == again
 
 
-def test_table_files_are_sorted_by_time_and_user(spark):
+@pytest.mark.parametrize("job", ["ingest_full_load", "ingest_incremental_merge"])
+def test_table_files_are_sorted_by_time_and_user(spark, job):
     import glob
 
     import pyarrow.parquet as pq
 
-    loaded = warehouse.ingest_full_load(spark, _sf("sf0.01"))
+    loaded = getattr(warehouse, job)(spark, _sf("sf0.01"))
     location = loaded.inputFiles()[0].split("/year=")[0].replace("file:", "")
     files = glob.glob(f"{location}/year=*/week=*/*.parquet")
     assert files
