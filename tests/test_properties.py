@@ -100,3 +100,16 @@ def test_table_files_are_sorted_by_time_and_user(spark, job):
         t = pq.read_table(path, columns=["event_time", "user_id"]).to_pylist()
         keys = [(r["event_time"], r["user_id"]) for r in t]
         assert keys == sorted(keys), path
+
+
+def test_dataframe_upsert_equals_table_merge(spark):
+    from footfall.operators.conform import conform_lines
+    from footfall.operators.upsert import upsert
+
+    folder = _sf("sf0.01")
+    merged = upsert(
+        warehouse.stored_events(spark, folder),
+        conform_lines(warehouse.raw_lines(spark, folder)),
+        warehouse.landing_listing(spark, folder),
+    )
+    assert rows_of(merged) == rows_of(warehouse.ingest_incremental_merge(spark, folder))
