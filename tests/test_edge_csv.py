@@ -131,3 +131,24 @@ def test_file_without_header_is_refused(spark, scratch):
         f.write("2019-10-05 10:00:00 UTC,view,101,7,a,b,1.0,1,s1\n")
     with pytest.raises(ValueError):
         read_landed_csv(spark, root, files=["landing/bare.csv"])
+
+
+def test_empty_listed_file_and_unlisted_lines(spark, scratch):
+    from footfall.operators.quality import file_quality_report
+
+    # Made-up raw lines: one from a listed file, one from a file the listing does not name.
+    raw = spark.createDataFrame(
+        [
+            ("2019-10-05 10:00:00 UTC", "view", "1", "7", None, None, "1.0", "1", "s1", "landing/a.csv"),
+            ("2019-10-05 11:00:00 UTC", "view", "1", "7", None, None, "1.0", "2", "s2", "landing/stray.csv"),
+        ],
+        "event_time string, event_type string, product_id string, category_id string, category_code string, "
+        "brand string, price string, user_id string, user_session string, source_file string",
+    )
+    files = _listing(spark, ["landing/a.csv", "landing/empty.csv"])
+    table = EventTable(spark, os.path.join(scratch, "unlisted-table"))
+    loaded = ingest.full_load(spark, table, raw, files)
+    assert [r.user_id for r in loaded.collect()] == [1]
+    report = {r.file_name: r for r in file_quality_report(raw, files).collect()}
+    assert set(report) == {"landing/a.csv", "landing/empty.csv"}
+    assert report["landing/empty.csv"].lines == 0 and report["landing/a.csv"].lines == 1
