@@ -22,6 +22,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from footfall.plans import ingest, user_counts
+from footfall.schema import FILE_LISTING_SCHEMA
 from footfall.session import prepare_session
 from footfall.sources.event_table import EventTable, scan_full
 from footfall.sources.landed_csv import read_landed_csv
@@ -30,7 +31,7 @@ from footfall.sources.landed_csv import read_landed_csv
 def _listing(spark: SparkSession, names: list[str]):
     start = dt.datetime.now(dt.timezone.utc)
     rows = [(n, start + dt.timedelta(microseconds=i), start.date()) for i, n in enumerate(names)]
-    return spark.createDataFrame(rows, "file_name string, landed_at timestamp, covers_date date")
+    return spark.createDataFrame(rows, FILE_LISTING_SCHEMA)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:

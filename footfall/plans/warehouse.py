@@ -364,21 +364,13 @@ def events_user_count_full_refresh(spark: SparkSession, folder: str) -> DataFram
 
 def ingest_then_recount_touched_days(spark: SparkSession, folder: str) -> DataFrame:
     """Nightly cycle: merge landed files, then recount every date the valid lines touched."""
-    raw = raw_lines(spark, folder)
     table = restored_table(spark, folder, "nightly-table")
-    merged = ingest.incremental_merge(spark, table, raw, landing_listing(spark, folder))
-    touched = touched_dates(raw)
+    touched = ingest.merge_lines(spark, table, raw_lines(spark, folder), landing_listing(spark, folder))
     collections = _collections(spark, "nightly")
-    uc.refresh_dates(spark, merged, touched, collections)
+    uc.refresh_dates(spark, table.read(), touched, collections)
     return collections.read_combined(touched)
 
 
-def touched_dates(raw: DataFrame) -> list:
-    """UTC dates of the valid lines (at most one per calendar day)."""
-    dates = conform_lines(raw).select(F.to_date("event_time").alias("d")).distinct()
-    return sorted(r["d"] for r in dates.collect())
-
-
 def end_to_end_full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Full load of every landed file, then full hourly and daily counts over the new table."""
     table = EventTable(spark, work_path(spark, "end-to-end-table"))

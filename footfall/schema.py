@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -115,10 +114,3 @@ QUARANTINE_SCHEMA = StructType(
         StructField("reason", StringType(), False),
     ]
 )
-AUDIT_SCHEMA = StructType(
-    [
-        StructField("check_name", StringType(), False),
-        StructField("violations", LongType(), False),
-    ]
-)
-CONSISTENCY_FLAG = StructField("consistent", BooleanType(), False)

@@ -18,3 +18,13 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_odd_tables(spark, odd, name):
     """Nulls, repeated rows and repeated keys."""
     assert_same(getattr(warehouse, name)(spark, odd), odd, reference_sql(name))
+
+
+def test_result_schemas(spark, sf001):
+    from footfall.schema import HOURLY_CALENDAR_SCHEMA, MONTHLY_MAP_SCHEMA
+
+    def shape(schema):
+        return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+    assert shape(warehouse.hourly_user_count_calendar(spark, sf001).schema) == shape(HOURLY_CALENDAR_SCHEMA)
+    assert shape(warehouse.monthly_user_count_map(spark, sf001).schema) == shape(MONTHLY_MAP_SCHEMA)
