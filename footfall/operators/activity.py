@@ -65,12 +65,18 @@ def user_counts(events: DataFrame) -> DataFrame:
     per_user_day = _dated(events).groupBy("event_date", USER).agg(
         F.bit_or(F.expr("shiftleft(1, hour)")).alias("hours")
     )
-    active_hours = F.expr("filter(sequence(0, 23), h -> (shiftright(hours, h) & 1) = 1)")
-    slots = per_user_day.select(
+    # Slot -1 stands for the whole day; slot h is present when bit h of the mask is set.
+    mask = F.col("hours")
+    slots = [F.lit(-1)] + [F.when(mask.bitwiseAND(1 << h) != 0, F.lit(h)) for h in range(24)]
+    exploded = per_user_day.select("event_date", F.explode(F.array(*slots)).alias("slot")).where(
+        F.col("slot").isNotNull()
+    )
+    counts = exploded.groupBy("event_date", "slot").agg(F.count("*").alias("user_count"))
+    return counts.select(
         "event_date",
-        F.explode(F.concat(F.array(F.lit(None).cast("int")), active_hours)).alias("hour"),
+        F.when(F.col("slot") >= 0, F.col("slot")).cast("int").alias("hour"),
+        "user_count",
     )
-    return slots.groupBy("event_date", "hour").agg(F.count("*").alias("user_count"))
 
 
 def hourly_user_count_calendar(events: DataFrame) -> DataFrame:
