@@ -84,3 +84,23 @@ def test_watermark_drops_hours_ending_at_or_before_it(spark):
     got = {r.event_date.isoformat(): r.user_count for r in daily.read().collect()}
     assert got == {"2020-01-10": 1, "2020-01-09": 3}
     assert spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple", "true") == "true"
+
+
+def test_session_stream_with_watermark_emits_closed_sessions(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(root, "d1/a.csv", [line("2020-01-01 10:00:00", 1), line("2020-01-01 10:20:00", 1)], dt.datetime(2020, 1, 2))
+    # After the second file the watermark is 2020-01-02 12:00, past the first session's end;
+    # the third file's 09:00 line of 1 January is older than that watermark and is dropped.
+    _land(root, "d2/b.csv", [line("2020-01-03 12:00:00", 2)], dt.datetime(2020, 1, 4))
+    _land(
+        root,
+        "d3/c.csv",
+        [line("2020-01-05 12:00:00", 3), line("2020-01-01 09:00:00", 1)],
+        dt.datetime(2020, 1, 6),
+    )
+    out = os.path.join(work, "sessions")
+    ls.session_stream(spark, ls.landing_stream(spark, root), out, os.path.join(work, "s"), watermark="1 day")
+    rows = [(r.user_id, r.session_start, r.session_end, r.events) for r in ls.read_sessions(spark, out).collect()]
+    assert (1, dt.datetime(2020, 1, 1, 10), dt.datetime(2020, 1, 1, 10, 50), 2) in rows
+    assert all(r[0] != 1 or r[1] != dt.datetime(2020, 1, 1, 9) for r in rows)
