@@ -113,3 +113,13 @@ def test_dataframe_upsert_equals_table_merge(spark):
         warehouse.landing_listing(spark, folder),
     )
     assert rows_of(merged) == rows_of(warehouse.ingest_incremental_merge(spark, folder))
+
+
+def test_collections_in_another_format(spark, scratch):
+    folder = _sf("sf0.001")
+    events = warehouse.stored_events(spark, folder)
+    parquet = uc.CountCollections(spark, os.path.join(scratch, "parquet-counts"), fmt="parquet")
+    csv = uc.CountCollections(spark, os.path.join(scratch, "csv-counts"), fmt="csv", options={"header": "true"})
+    a = uc.full_refresh(spark, scan_full(events), parquet)
+    b = uc.full_refresh(spark, scan_full(events), csv)
+    assert rows_of(a) == rows_of(b) == rows_of(user_counts(events))
