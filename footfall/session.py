@@ -85,7 +85,7 @@ def spread_for_parsing(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> Data
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, row_limit: int | None = None) -> DataFrame:
     """Mark a lookup side for broadcast only when its measured row count is within ``row_limit``.
 
     Counting a small lookup table (a landing listing, a partition list) is a
@@ -94,6 +94,7 @@ def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> D
     """
     from pyspark.sql import functions as F
 
-    if df.count() <= row_limit:
+    limit = BROADCAST_ROW_LIMIT if row_limit is None else row_limit
+    if df.count() <= limit:
         return F.broadcast(df)
     return df

@@ -123,3 +123,13 @@ def test_collections_in_another_format(spark, scratch):
     a = uc.full_refresh(spark, scan_full(events), parquet)
     b = uc.full_refresh(spark, scan_full(events), csv)
     assert rows_of(a) == rows_of(b) == rows_of(user_counts(events))
+
+
+def test_merge_without_broadcast_gives_the_same_table(spark, monkeypatch):
+    import footfall.session
+
+    folder = _sf("sf0.01")
+    broadcast = rows_of(warehouse.ingest_incremental_merge(spark, folder))
+    monkeypatch.setattr(footfall.session, "BROADCAST_ROW_LIMIT", 0)
+    shuffled = rows_of(warehouse.ingest_incremental_merge(spark, folder))
+    assert shuffled == broadcast
