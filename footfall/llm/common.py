@@ -57,6 +57,13 @@ def row_slices(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         start = end
 
 
+def small_batches(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about a slice of text each in column number ``text``, to keep results small."""
+    _, offsets = text_bytes(batch.column(text))
+    for start, end in row_slices(offsets, SLICE):
+        yield batch.slice(start, end - start)
+
+
 @cache
 def _powers() -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse, modulo 2**64."""

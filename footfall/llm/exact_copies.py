@@ -185,8 +185,11 @@ def text_key(text: Column) -> Column:
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
     """``documents`` with one row for each different text, all columns unchanged."""
-    kept = mark_exact_copies(documents).where("kept").select("keep_id", "text_sha256")
-    rows = documents.select(F.struct("*").alias("row"), "doc_id", text_key(F.col("text")).alias("key"))
-    same = (F.col("key") == F.col("text_sha256")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    # Rows that repeat both id and text all match the one that stays.
-    return rows.join(kept, same, "left_semi").dropDuplicates(["key"]).select("row.*")
+
+    def key(doc_id: str, digest: Column) -> Column:
+        return F.concat_ws(":", digest, F.col(doc_id).cast("string")).alias("key")
+
+    kept = mark_exact_copies(documents).where("kept").select(key("keep_id", F.col("text_sha256")))
+    rows = documents.select(F.struct("*").alias("row"), key("doc_id", text_key(F.col("text"))))
+    # Rows that repeat both id and text all match the one that stays. They meet where the join put them.
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -196,7 +196,9 @@ def read_bundles(index: DataFrame) -> DataFrame:
                     )
                 yield _rows_to_batch(rows, types)
 
-    return index.select("bundle").distinct().mapInArrow(read, _READ)
+    bundles = index.select("bundle").distinct()
+    # One task for each bundle, as the few short rows would otherwise be read by one.
+    return bundles.repartition(max(1, bundles.count())).mapInArrow(read, _READ)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
