@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from footfall.functions.timekeys import event_year, parse_event_time, us_week
 
 # Integer text: an optional minus sign and ASCII digits; range-checked by the cast.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # Plain decimal text: an optional minus sign, digits, an optional fraction; no exponent.
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Reasons a line is set aside, in the order the checks run.
 REASONS = ["bad_event_time", "bad_user_id", "bad_product_id", "bad_category_id", "bad_price"]

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 # Layout of an exported event time: date, time, one space, then a zone given as
 # an abbreviation (UTC, PST), a region id (Europe/Paris) or an offset (+01:00).
 EVENT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss z"
+# The pattern alone would also take signed years and offsets with seconds.
+EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} ([A-Za-z][A-Za-z0-9_/+-]*|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -29,7 +31,7 @@ def parse_event_time(text: Column | str) -> Column:
     summer time. No zone, unpadded fields, impossible dates or trailing
     characters give null instead of an error.
     """
-    return F.try_to_timestamp(_col(text), F.lit(EVENT_TIME_PATTERN))
+    return F.when(_col(text).rlike(EVENT_TIME_TEXT), F.try_to_timestamp(_col(text), F.lit(EVENT_TIME_PATTERN)))
 
 
 def event_year(ts: Column | str) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from footfall.functions.lines import invalid_reason, partition_keys, typed_values
 from footfall.schema import CSV_COLUMNS, EVENT_COLUMNS
-from footfall.session import spread_for_parsing
 
 _CHECKED_TEXT = ["event_time", "user_id", "product_id", "category_id", "price"]
 
@@ -25,7 +24,7 @@ def check_lines(raw: DataFrame) -> DataFrame:
     typed = typed_values()
     raw_cols = {c: F.col(c) for c in _CHECKED_TEXT}
     reason = invalid_reason(typed, raw_cols)
-    step = spread_for_parsing(raw).select(
+    step = raw.select(
         *[typed[c].alias(c) for c in CSV_COLUMNS],
         *[F.col(c).alias(f"raw_{c}") for c in _CHECKED_TEXT],
         F.col("source_file"),

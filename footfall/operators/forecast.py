@@ -24,18 +24,19 @@ def _days(d: Column) -> Column:
     return F.unix_date(d).cast("double")
 
 
-def forecast_daily_users(daily: DataFrame, horizon: int = 7, history: int = 28) -> DataFrame:
+def forecast_daily_users(daily: DataFrame, horizon: int = 7, history: int | None = None) -> DataFrame:
     """Forecast the ``horizon`` dates after the last date of ``daily`` (event_date, user_count).
 
     Columns: event_date, user_count (rounded point forecast, never negative),
     lower, upper (approximate 95% interval), trend (the trend part alone).
+    The whole history counts, or its last ``history`` days if given.
     The daily table (one row per date) is checkpointed first, so the fitted
     parameters' subqueries read it instead of recomputing it from the events.
     """
     checkpoint_root(daily.sparkSession)
     daily = daily.select("event_date", "user_count").checkpoint(eager=True)
     last = daily.agg(F.max("event_date")).scalar()
-    recent = daily.where(F.col("event_date") > F.date_sub(last, history)).select(
+    recent = (daily if history is None else daily.where(F.col("event_date") > F.date_sub(last, history))).select(
         "event_date",
         _days(F.col("event_date")).alias("x"),
         F.col("user_count").cast("double").alias("y"),

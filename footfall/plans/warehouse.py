@@ -285,7 +285,8 @@ def restored_table(spark: SparkSession, folder: str, label: str) -> EventTable:
 
 def ingest_full_load(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the event table from every landed file, ignoring the stored table."""
-    table = EventTable(spark, work_path(spark, "full-load-table"))
+    path = work_path(spark, "full-load-table")
+    table = EventTable(spark, path, database="footfall", name=f"events_{path[-12:]}").create_if_absent()
     return ingest.full_load(spark, table, raw_lines(spark, folder), landing_listing(spark, folder))
 
 

@@ -2,19 +2,17 @@
 
 Columns bind by header name, whatever their order in a file. Spark's CSV
 reader binds an explicit schema by position, so files are grouped by their
-header layout and each group is read with a schema in its own order; Spark
-then checks every file's header against that schema (``enforceSchema`` off),
-so a file can never be bound by the wrong position. Values stay exactly as
-written (white space and case kept, quoted fields may hold commas); an empty
+header layout and each group is read with a schema in its own order. Values stay exactly as
+written (white space and case kept, quoted fields may hold commas and doubled quotes); an empty
 field is null. ``source_file`` is the file's path relative to the landing root.
 
-Finding the layouts costs a light text pass over the files that keeps only
-header lines; callers that know every file uses the standard layout can skip
+Finding the layouts reads the first line of each file; callers that know every file uses the standard layout can skip
 it with ``uniform_layout=True`` (Spark still verifies each header).
 """
 
 from __future__ import annotations
 
+import csv
 import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,38 +35,37 @@ def _relative(path: Column, root: str) -> Column:
     return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
 
 
-def header_layouts(reader, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
-    """Distinct header layouts of the files and the files using each.
+def _first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a file, which may be compressed; nothing after it is read."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(conf).open(file)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(file)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        return (reader.readLine() or "").removeprefix(_BOM)
+    finally:
+        reader.close()
 
-    A header is a line whose comma-separated fields are exactly the nine
-    column names in some order. One short row per file reaches the driver,
-    the same list Spark's file index already holds.
+
+def header_layouts(spark: SparkSession, paths: list[str], options: dict[str, str]) -> dict[tuple[str, ...], list[str]]:
+    """Distinct header layouts of the files and the files using each; empty files have none.
+
+    A header may be quoted and may name further columns. A file whose first
+    line does not name all nine event columns raises an error. One path per
+    file reaches the driver, the same list Spark's file index already holds.
     """
-    text = reader.text(paths).select(
-        F.regexp_replace(F.col("value"), f"^{_BOM}|\r$", "").alias("line"),
-        F.col("_metadata.file_path").alias("path"),
-    )
-    expected = F.array(*[F.lit(c) for c in sorted(CSV_COLUMNS)])
-    headers = text.where(F.array_sort(F.split(F.col("line"), ",")) == expected).select("path", "line").distinct()
     groups: dict[tuple[str, ...], list[str]] = {}
-    for row in headers.collect():
-        groups.setdefault(tuple(row["line"].split(",")), []).append(row["path"])
+    listed = spark.read.options(**options).format("binaryFile").load(paths).where("length > 0").select("path")
+    for row in listed.collect():
+        names = next(csv.reader([_first_line(spark, row["path"])]), [])
+        if any(names.count(c) != 1 for c in CSV_COLUMNS):
+            raise ValueError(f"{row['path']}: first line is not a header naming the nine event columns")
+        layout = tuple(n if n in CSV_COLUMNS else f"_other_{i}" for i, n in enumerate(names))
+        groups.setdefault(layout, []).append(row["path"])
     return groups
 
 
-def _require_headers(spark: SparkSession, paths: list[str], layouts: dict) -> None:
-    """Every listed non-empty file must have been recognised by its header."""
-    found = {qualified(spark, p) for group in layouts.values() for p in group}
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for path in paths:
-        if qualified(spark, path) in found:
-            continue
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        if p.getFileSystem(conf).getFileStatus(p).getLen() > 0:
-            raise ValueError(f"{path}: first line is not a header naming the nine event columns")
-
-
 def read_landed_csv(
     spark: SparkSession,
     root: str,
@@ -92,9 +89,7 @@ def read_landed_csv(
     if uniform_layout:
         layouts = {tuple(CSV_COLUMNS): paths}
     else:
-        layouts = header_layouts(spark.read.options(**options), paths)
-        if files is not None:
-            _require_headers(spark, paths, layouts)
+        layouts = header_layouts(spark, paths, options)
 
     out = None
     for layout, group in layouts.items():
@@ -102,7 +97,8 @@ def read_landed_csv(
             spark.read.options(**options)
             .schema(_schema(list(layout)))
             .option("header", "true")
-            .option("enforceSchema", "false")
+            .option("enforceSchema", "false" if uniform_layout else "true")  # bound by the header read above
+            .option("escape", '"')
             .csv(group)
             .select(*CSV_COLUMNS, _relative(F.col("_metadata.file_path"), root).alias("source_file"))
         )

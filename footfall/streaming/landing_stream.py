@@ -48,7 +48,10 @@ _CSV_SCHEMA = StructType([StructField(c, StringType(), True) for c in CSV_COLUMN
 
 
 def landing_stream(spark: SparkSession, root: str, pattern: str = "*/*/*.csv", files_per_trigger: int = 1) -> DataFrame:
-    """Raw lines of newly landed files under ``root`` as a stream, with ``source_file`` relative to it."""
+    """Raw lines of newly landed files under ``root`` as a stream.
+
+    ``source_file`` is relative to the root; ``landed_at`` is the file's modification time.
+    """
     prepare_session(spark)
     root = qualified(spark, root).rstrip("/")
     prefix = root + "/"
@@ -56,6 +59,8 @@ def landing_stream(spark: SparkSession, root: str, pattern: str = "*/*/*.csv", f
         spark.readStream.schema(_CSV_SCHEMA)
         .option("header", "true")
         .option("enforceSchema", "false")
+        .option("escape", '"')
+        .option("maxFileAge", "36500d")  # else files a week older than the newest are never read
         .option("maxFilesPerTrigger", files_per_trigger)
         .csv(f"{root}/{pattern}")
     )
@@ -63,6 +68,7 @@ def landing_stream(spark: SparkSession, root: str, pattern: str = "*/*/*.csv", f
     return lines.select(
         *CSV_COLUMNS,
         F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path).alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
     )
 
 
@@ -107,19 +113,20 @@ def ingest_stream(
     spark: SparkSession,
     lines: DataFrame,
     table: EventTable,
-    files: DataFrame,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Upsert every micro-batch of landed lines into the event table (later files win keys).
 
     Each micro-batch is an incremental merge, which rewrites only the touched
-    partitions; replaying a batch after a failure changes nothing.
+    partitions; replaying a batch after a failure changes nothing. Arrival
+    times come from the files themselves, so files may land at any time.
     """
     table.create_if_absent()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incremental_merge(spark, table, batch, files)
+        files = batch.select(F.col("source_file").alias("file_name"), "landed_at").distinct()
+        incremental_merge(spark, table, batch.drop("landed_at"), files)
 
     query = _writer(lines, checkpoint, available_now).foreachBatch(merge).start()
     _run(query, available_now)
@@ -200,13 +207,14 @@ def late_line_stream(
         previous = None
         if has_data(spark, log_path):
             earlier = spark.read.parquet(log_path).where(F.col("batch_id") < batch_id)
-            previous = earlier.agg(F.max("max_event_time")).first()[0]
-        watermark = None if previous is None else previous - dt.timedelta(hours=24)
+            previous = earlier.agg(F.unix_micros(F.max("max_event_time"))).first()[0]
+        # Whole microseconds, as a local date and time would be ambiguous when clocks change.
+        watermark = None if previous is None else F.timestamp_micros(F.lit(previous - 24 * 3600 * 10**6))
         if watermark is not None:
             hour_end = F.date_trunc("hour", "event_time_utc") + F.expr("INTERVAL 1 HOUR")
-            late = valid.where(hour_end <= F.lit(watermark)).select(
+            late = valid.where(hour_end <= watermark).select(
                 "source_file", "event_time", "user_id", "event_type", "event_time_utc",
-                F.lit(watermark).cast("timestamp").alias("watermark"),
+                watermark.alias("watermark"),
                 F.lit(batch_id).alias("batch_id"),
             )
             late.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(

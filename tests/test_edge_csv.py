@@ -147,7 +147,9 @@ def test_empty_listed_file_and_unlisted_lines(spark, scratch):
     )
     files = _listing(spark, ["landing/a.csv", "landing/empty.csv"])
     table = EventTable(spark, os.path.join(scratch, "unlisted-table"))
-    loaded = ingest.full_load(spark, table, raw, files)
+    with pytest.raises(Exception, match="landing/stray.csv"):
+        ingest.full_load(spark, table, raw, files)
+    loaded = ingest.full_load(spark, table, raw.where("source_file = 'landing/a.csv'"), files)
     assert [r.user_id for r in loaded.collect()] == [1]
     report = {r.file_name: r for r in file_quality_report(raw, files).collect()}
     assert set(report) == {"landing/a.csv", "landing/empty.csv"}

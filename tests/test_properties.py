@@ -125,11 +125,12 @@ def test_collections_in_another_format(spark, scratch):
     assert rows_of(a) == rows_of(b) == rows_of(user_counts(events))
 
 
-def test_merge_without_broadcast_gives_the_same_table(spark, monkeypatch):
-    import footfall.session
-
+def test_merge_without_broadcast_gives_the_same_table(spark):
     folder = _sf("sf0.01")
     broadcast = rows_of(warehouse.ingest_incremental_merge(spark, folder))
-    monkeypatch.setattr(footfall.session, "BROADCAST_ROW_LIMIT", 0)
-    shuffled = rows_of(warehouse.ingest_incremental_merge(spark, folder))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = rows_of(warehouse.ingest_incremental_merge(spark, folder))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert shuffled == broadcast

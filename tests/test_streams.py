@@ -41,15 +41,13 @@ def test_ingest_stream_resumes_after_restart(spark):
     t1, t2 = dt.datetime(2020, 1, 2, 1), dt.datetime(2020, 1, 3, 1)
     a = _land(root, "d1/a.csv", [line("2020-01-01 10:00:00", 1), line("2020-01-01 10:00:00", 2)], t1)
     table = EventTable(spark, os.path.join(work, "table"))
-    files = _listing(spark, [(a, t1)])
-    ls.ingest_stream(spark, ls.landing_stream(spark, root), table, files, os.path.join(work, "ckpt"))
+    ls.ingest_stream(spark, ls.landing_stream(spark, root), table, os.path.join(work, "ckpt"))
     assert table.read().count() == 2
     b = _land(root, "d2/b.csv", [line("2020-01-01 10:00:00", 1, "cart"), line("2020-01-02 09:00:00", 3)], t2)
-    files = _listing(spark, [(a, t1), (b, t2)])
-    ls.ingest_stream(spark, ls.landing_stream(spark, root), table, files, os.path.join(work, "ckpt"))
+    ls.ingest_stream(spark, ls.landing_stream(spark, root), table, os.path.join(work, "ckpt"))
     rows = {(r.user_id, r.event_type) for r in table.read().collect()}
     assert rows == {(1, "cart"), (2, "view"), (3, "view")}
-    ls.ingest_stream(spark, ls.landing_stream(spark, root), table, files, os.path.join(work, "ckpt"))
+    ls.ingest_stream(spark, ls.landing_stream(spark, root), table, os.path.join(work, "ckpt"))
     assert table.read().count() == 3
 
 
