@@ -275,6 +275,26 @@ def merge_change_log(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def hourly_user_count_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users per UTC date, hour and brand over the landed lines, to watch flash sales.
+
+    Brands that differ in case or surrounding white space count as one.
+    """
+    lines = conform_lines(raw_lines(spark, folder))
+    edges = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
+    return (
+        lines.select(
+            F.to_date("event_time").alias("event_date"),
+            F.hour("event_time").alias("hour"),
+            F.lower(F.regexp_replace("brand", edges, "")).alias("brand"),
+            "user_id",
+        )
+        .distinct()
+        .groupBy("event_date", "hour", "brand")
+        .agg(F.count("user_id").alias("user_count"))
+    )
+
+
 # --- ingest ------------------------------------------------------------------------------------
 def restored_table(spark: SparkSession, folder: str, label: str) -> EventTable:
     """A writable event table in the work folder, restored from the folder's stored snapshot."""
