@@ -64,7 +64,7 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's subword ids and of the text decoded from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return subwords.encode_documents(read_table(spark, folder, "documents"), path, "doc_id", texts=False)
+    return subwords.encode_documents(read_table(spark, folder, "documents"), path, "doc_id", results=("n_tokens", "ids_sha256", "decoded_sha256"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
