@@ -9,15 +9,17 @@ outgrows its memory gives up its largest subtree.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.common import staged
 
 TRIE_BYTES = 64 << 20
+ROW_BYTES = 32 << 20  # rows that share a trie while copies are dropped
 _SPACES = b" \t\n\x0b\x0c\r"
 _END = -1  # key of the value at a node where a text ends; other keys are first bytes
 _ROWS = "doc_id bigint, row_id bigint, sha256 string, n_bytes bigint, text binary, copies bigint"
@@ -178,18 +180,53 @@ def mark_exact_copies(documents: DataFrame) -> DataFrame:
     )
 
 
-def text_key(text: Column) -> Column:
-    """SHA-256 of the normalised text, the ``text_sha256`` of ``mark_exact_copies``."""
-    return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ").cast("binary"), 256)
+def _smallest_rows(doc_id: int, text: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Of rows (row, row_id, n_bytes, digest) with the same text, the one with the smallest id.
 
+    ``doc_id`` and ``text`` are places in ``row``. Tries are built over some MB of rows at a time; the
+    row that stays for the last digest goes on to the next trie. So rows sorted by digest give one row
+    for each text, however many copies it has, and others at most one for each trie.
+    """
 
-def drop_exact_copies(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row for each different text, all columns unchanged."""
+    def smallest(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = PatriciaTrie()
+        for place, batch in enumerate(held):
+            ids, texts = batch.column(0).field(doc_id).to_pylist(), batch.column(0).field(text)
+            for i, (own, row_id, value) in enumerate(zip(ids, batch.column(1).to_pylist(), texts)):
+                trie.add(one_spaced(value.as_buffer().to_pybytes() if value.is_valid else b""), (*_owner(own, row_id), place, i))
+        stay: list[list[int]] = [[] for _ in held]
+        for _, owner, _ in trie.take():
+            stay[owner[3]].append(owner[4])
+        return (batch.take(pa.array(sorted(rows), pa.int64())) for batch, rows in zip(held, stay) if rows)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            held.append(batch)
+            if sum(b.nbytes for b in held) > ROW_BYTES:
+                last, rows, held = batch.column(3)[-1], smallest(held), []
+                for found in rows:
+                    goes_on = pc.equal(found.column(3), last)
+                    held.append(found.filter(goes_on))
+                    yield found.filter(pc.invert(goes_on))
+                held = [b for b in held if b.num_rows]
+        yield from smallest(held)
 
-    def key(doc_id: str, digest: Column) -> Column:
-        return F.concat_ws(":", digest, F.col(doc_id).cast("string")).alias("key")
+    return run
 
-    kept = mark_exact_copies(documents).where("kept").select(key("keep_id", F.col("text_sha256")))
-    rows = documents.select(F.struct("*").alias("row"), key("doc_id", text_key(F.col("text"))))
-    # Rows that repeat both id and text all match the one that stays. They meet where the join put them.
-    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+
+def drop_exact_copies(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row for each different text, all columns unchanged.
+
+    It is the row that ``mark_exact_copies`` keeps. Rows move once, with their texts, after each task
+    has dropped the copies it sees itself.
+    """
+    names = [name.lower() for name in documents.columns]
+    keep = _smallest_rows(names.index("doc_id"), names.index("text"))
+    normal = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ").cast("binary")
+    rows = documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id"), normal.alias("normal"))
+    rows = rows.select("row", "row_id", F.length("normal").alias("n_bytes"), F.unhex(F.sha2("normal", 256)).alias("digest"))
+    dealt = rows.mapInArrow(keep, rows.schema).repartition("n_bytes", "digest").sortWithinPartitions("n_bytes", "digest")
+    return dealt.mapInArrow(keep, rows.schema).select("row.*")
