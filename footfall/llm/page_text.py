@@ -21,10 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Elements whose content is never text of the page.
-HIDDEN = "script style template noscript title textarea svg iframe object math select".split()
+# Elements whose content is never text of the page. That of the first ones is no markup and runs to their closing tag or
+# the end of the page. The others hide what stands before their own closing tag, and nothing if there is none.
+RAW = set("script style textarea title".split())
+HIDDEN = set("template noscript svg iframe object math select".split())
 # Elements around the main text, and words in a class, id or role that say the same.
-AROUND = set("nav footer aside form button dialog menu".split())
+AROUND = set("nav footer aside form button dialog menu option".split())
 AROUND_WORDS = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu nav navbar "
     "navigation newsletter notice popup promo related search share sharing sidebar social sponsored subscribe".split()
@@ -40,7 +42,6 @@ COPY_SHARE = 0.8
 
 _TOKEN = re.compile(
     r"<!--(?:.*?-->|.*)"
-    rf"|<(?P<hidden>{'|'.join(HIDDEN)})\b[^>]*>(?:.*?</(?P=hidden)\s*>|.*)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*>"
     r"|(?P<text>[^<]+|<)",
@@ -49,6 +50,36 @@ _TOKEN = re.compile(
 _LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 
+_RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE) for tag in RAW}
+
+
+def _tokens(html: str) -> list[re.Match]:
+    """Tags and texts in order, without hidden elements."""
+    tokens: list[re.Match] = []
+    hidden: list[tuple[str, int]] = []  # open hidden elements, and how many tokens stand before each
+    at = 0
+    while token := _TOKEN.match(html, at):
+        at = token.end()
+        tag = (token["tag"] or "").lower()
+        empty = tag and token["rest"].endswith("/")
+        drawn = any(name in ("svg", "math") for name, _ in hidden)
+        if tag in RAW and not token["close"]:
+            if not (empty and drawn):
+                end = _RAW_END[tag].search(html, at)
+                at = end.end() if end else len(html)
+        elif tag in HIDDEN and token["close"]:
+            for i in range(len(hidden) - 1, -1, -1):
+                if hidden[i][0] == tag:
+                    del tokens[hidden[i][1] :], hidden[i:]
+                    break
+        elif tag in HIDDEN:
+            if not (empty and tag in ("svg", "math")):
+                hidden.append((tag, len(tokens)))
+        else:
+            tokens.append(token)
+    return tokens
+
+
 class Line(NamedTuple):
     text: str
     main: bool
@@ -88,7 +119,7 @@ def page_lines(html: str) -> list[Line]:
             if open_tags[i][0] in within:
                 return
 
-    for token in _TOKEN.finditer(html):
+    for token in _tokens(html):
         if token["text"]:
             if not around:
                 held.append(token["text"])
@@ -101,6 +132,8 @@ def page_lines(html: str) -> list[Line]:
                 flush()
             close(tag)
         elif tag:
+            if tag in BLOCKS or tag == "option":
+                close("option", BLOCKS)
             if tag in BLOCKS:
                 flush()
                 close("p", BLOCKS - {"p"})  # a block ends an open paragraph
