@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 # the end of the page. The others hide what stands before their own closing tag, and nothing if there is none.
 RAW = set("script style textarea title".split())
 HIDDEN = set("template noscript svg iframe object math select".split())
-# Elements around the main text, and words in a class, id or role that say the same.
+# Elements around the main text, and whole names in a class, id or role that say the same. An article inside is main text
+# all the same, but not one among comments or adverts.
 AROUND = set("nav footer aside form button dialog menu option".split())
 AROUND_WORDS = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu nav navbar "
@@ -37,6 +38,9 @@ BLOCKS = set(
 )
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 MAIN = {"article", "main"}
+REMARK_WORDS = set("ad ads advert advertisement comment comments sponsored".split())
+# A form that holds one of these, or most of the page's text, is wrapped around the page.
+PAGE_PARTS = MAIN | {"nav", "header", "footer", "h1"}
 # A neighbour that shares more than this part of a page's lines is a copy of it, not a page of the same design.
 COPY_SHARE = 0.8
 
@@ -85,21 +89,47 @@ class Line(NamedTuple):
     main: bool
 
 
-def _is_around(tag: str, rest: str, in_main: bool) -> bool:
-    if tag in AROUND or (tag == "header" and not in_main):
-        return True
-    if tag in MAIN or tag in ("body", "html") or "=" not in rest:
-        return False
-    words = re.split(r"[^a-z]+", " ".join("".join(m) for m in _LABEL.findall(rest)).lower())
-    return not AROUND_WORDS.isdisjoint(words)
+def _around(tag: str, rest: str, in_main: bool) -> int:
+    """0 for an element that may hold main text, 1 if only an article inside it is main text, 2 if nothing is."""
+    names = set(" ".join("".join(m) for m in _LABEL.findall(rest)).lower().split()) if "=" in rest and tag not in ("body", "html") else set()
+    if not REMARK_WORDS.isdisjoint(names):
+        return 2
+    if tag in MAIN:
+        return 0
+    return int(tag in AROUND or (tag == "header" and not in_main) or not AROUND_WORDS.isdisjoint(names))
+
+
+def _page_forms(tokens: list[re.Match]) -> set[int]:
+    """Places of the forms that are wrapped around the page."""
+    found: set[int] = set()
+    sizes: dict[int, int] = {}
+    start, total = None, 0  # forms do not nest
+    for i, token in enumerate(tokens):
+        tag = (token["tag"] or "").lower()
+        if token["text"]:
+            size = len(token["text"].strip())
+            total += size
+            if start is not None:
+                sizes[start] += size
+        elif tag == "form":
+            if token["close"]:
+                start = None
+            elif start is None:
+                start = i
+                sizes[i] = 0
+        elif tag in PAGE_PARTS and start is not None:
+            found.add(start)
+    if start is not None:
+        found.add(start)  # never closed
+    return found | {i for i, size in sizes.items() if 2 * size > total}
 
 
 def page_lines(html: str) -> list[Line]:
     """The page's blocks of text in order, without what its structure marks as not the main text."""
     lines: list[Line] = []
     held: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, whether inside something around the text, whether inside the main part
-    around = main = False
+    open_tags: list[tuple[str, int, bool]] = []  # tag, whether inside something around the text, whether inside the main part
+    around, main = 0, False
 
     def flush() -> None:
         if held:
@@ -114,12 +144,14 @@ def page_lines(html: str) -> list[Line]:
         for i in range(len(open_tags) - 1, -1, -1):
             if open_tags[i][0] == tag:
                 del open_tags[i:]
-                around, main = open_tags[-1][1:] if open_tags else (False, False)
+                around, main = open_tags[-1][1:] if open_tags else (0, False)
                 return
             if open_tags[i][0] in within:
                 return
 
-    for token in _tokens(html):
+    tokens = _tokens(html)
+    page_forms = _page_forms(tokens)
+    for i, token in enumerate(tokens):
         if token["text"]:
             if not around:
                 held.append(token["text"])
@@ -140,7 +172,11 @@ def page_lines(html: str) -> list[Line]:
                 if tag in ("li", "dd", "dt", "td", "th", "tr"):
                     close(tag, {"ul", "ol", "dl", "table"} | ({"tr"} if tag in ("td", "th") else set()))
             if tag not in VOID and not token["rest"].endswith("/"):
-                around, main = around or _is_around(tag, token["rest"], main), main or tag in MAIN
+                own = 0 if i in page_forms else _around(tag, token["rest"], main)
+                if tag in MAIN and around < 2:
+                    around, main = own, True
+                else:
+                    around = max(around, own)
                 open_tags.append((tag, around, main))
     flush()
     return lines

@@ -18,3 +18,16 @@ def test_hidden_elements_without_closing_tag_hide_nothing_else(tag):
 
 def test_hidden_elements_hide_their_content():
     assert _texts("<p>One<svg><text>a</text><svg>b</svg>c</svg></p><script>if (a<b) '<p>x</p>'</script><p>Two</p><style>p {}<p>x</p>") == ["One", "Two"]
+
+
+def test_articles_inside_marked_wrappers_are_main_text():
+    article = "<article><p>One</p><p>Two</p></article>"
+    for wrapper in ('div class="content has-sidebar"', 'div class="wide sidebar"', 'div id="menu"', "form", "aside"):
+        tag = wrapper.split()[0]
+        assert _texts(f"<nav>Menu</nav><{wrapper}>{article}</{tag}>") == ["One", "Two"], wrapper
+    assert _texts(f'{article}<div class="comments"><article>No</article></div><article class="comment">No</article>') == ["One", "Two"]
+
+
+def test_forms_around_the_page_hide_nothing():
+    assert _texts('<form id="all"><div>A long text of the page</div><button>Go</button></form>') == ["A long text of the page"]
+    assert _texts('<div class="has-sidebar">A long text of the page</div><form>Search</form>') == ["A long text of the page"]
