@@ -2,7 +2,8 @@
 
 A site repeats its menus and notices from page to page. So pages are sorted by host and URL path,
 each is compared with the neighbour whose path is nearest, their lines are aligned by longest common
-subsequence, and shared lines are deleted. Marked menus, footers, adverts, forms and comments go in
+subsequence, and shared lines are deleted. Copies of a page share its text too, so they are passed over
+until a page with other text comes. Marked menus, footers, adverts, forms and comments go in
 any case, since many change from page to page. Lines inside an ``article`` or ``main`` element stay
 even when shared, as copies of an article share all of it.
 """
@@ -41,8 +42,6 @@ MAIN = {"article", "main"}
 REMARK_WORDS = set("ad ads advert advertisement comment comments sponsored".split())
 # A form that holds one of these, or most of the page's text, is wrapped around the page.
 PAGE_PARTS = MAIN | {"nav", "header", "footer", "h1"}
-# A neighbour that shares more than this part of a page's lines is a copy of it, not a page of the same design.
-COPY_SHARE = 0.8
 
 _TOKEN = re.compile(
     r"<!--(?:.*?-->|.*)"
@@ -205,11 +204,31 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
+def _own_words(lines: list[str], other: list[str]) -> set[str]:
+    """Words of the lines that are not shared, without numbers."""
+    shared = shared_lines(lines, other)
+    return {word for i, line in enumerate(lines) if i not in shared for word in re.findall(r"[^\W\d_]+", line.lower())}
+
+
+def is_copy(lines: list[Line], other: list[Line]) -> bool:
+    """Whether two pages have the same text: without shared lines, no words are left, or half of them are the same."""
+    a, b = [line.text for line in lines], [line.text for line in other]
+    if a == b:
+        return True
+    own, others = _own_words(a, b), _own_words(b, a)
+    return 2 * len(own & others) >= len(own | others)
+
+
 def main_text(lines: list[Line], neighbour: list[Line]) -> str:
-    """The page's text without the lines that it shares with its neighbour outside the main part."""
-    shared = shared_lines([line.text for line in lines], [line.text for line in neighbour])
-    if len(shared) > COPY_SHARE * len(lines):
-        shared = set()
+    """The page's text without the lines that it shares with its neighbour outside the main part.
+
+    A page whose whole text is part of its neighbour's keeps it.
+    """
+    shared: set[int] = set()
+    if not all(line.main for line in lines) and not is_copy(lines, neighbour):
+        shared = shared_lines([line.text for line in lines], [line.text for line in neighbour])
+        if len(shared) == len(lines):
+            shared = set()
     return "\n\n".join(line.text for i, line in enumerate(lines) if line.main or i not in shared)
 
 
@@ -229,15 +248,21 @@ def _nearest(page: _Page, others: list[_Page | None]) -> list[Line]:
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def texts() -> Iterator[tuple]:
-        before = page = None
+        before: _Page | None = None
+        copies: list[_Page] = []  # pages in a row with the same text, which wait for one with another
         for batch in batches:
             for page_id, url, host, path, html in zip(*(c.to_pylist() for c in batch.columns)):
-                after = _Page(page_id, url, host, path, page_lines(html or ""))
-                if page is not None:
-                    yield page.page_id, page.url, main_text(page.lines, _nearest(page, [before, after]))
-                before, page = page, after
-        if page is not None:
-            yield page.page_id, page.url, main_text(page.lines, _nearest(page, [before]))
+                page = _Page(page_id, url, host, path, page_lines(html or ""))
+                if copies and host and copies[-1].host == host and is_copy(copies[-1].lines, page.lines):
+                    if copies[-1].lines == page.lines:
+                        page = page._replace(lines=copies[-1].lines)  # held once
+                    copies.append(page)
+                    continue
+                for copy in copies:
+                    yield copy.page_id, copy.url, main_text(copy.lines, _nearest(copy, [before, page]))
+                before, copies = copies[-1] if copies else None, [page]
+        for copy in copies:
+            yield copy.page_id, copy.url, main_text(copy.lines, _nearest(copy, [before]))
 
     held = []
     for row in texts():

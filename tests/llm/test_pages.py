@@ -2,7 +2,7 @@
 
 import pytest
 
-from footfall.llm.page_text import page_lines
+from footfall.llm.page_text import extract_text, page_lines
 
 
 def _texts(html):
@@ -31,3 +31,13 @@ def test_articles_inside_marked_wrappers_are_main_text():
 def test_forms_around_the_page_hide_nothing():
     assert _texts('<form id="all"><div>A long text of the page</div><button>Go</button></form>') == ["A long text of the page"]
     assert _texts('<div class="has-sidebar">A long text of the page</div><form>Search</form>') == ["A long text of the page"]
+
+
+def test_shared_lines_go_beside_copies_and_short_texts(spark):
+    menu = "".join(f"<li>Entry {'abcdefghijklmnopqrstuvwxyz'[i]}</li>" for i in range(20))
+    texts = ["Apples are red.", "Apples are red.", "Apples are red.", "We sell boats here.", "Nobody was at home."]
+    pages = [(i, f"http://a.example/{i}", f"<ul>{menu}</ul><div>{text}</div>") for i, text in enumerate(texts)]
+    pages += [(10 + i, f"http://b.example/{i}", f"<div>A whole article.</div><div>{i} views</div>") for i in range(2)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1)).collect()}
+    assert [found[i] for i in range(5)] == texts
+    assert [found[10 + i] for i in range(2)] == [f"A whole article.\n\n{i} views" for i in range(2)]
