@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.common import SLICE, row_slices, text_bytes, widened
@@ -28,7 +28,7 @@ SLOTS = 1 << 20
 HASHES = 2
 TYPICAL = 0.5  # least part of an n-gram's highest frequency that makes it typical of another language
 SAMPLE_TEXTS = 3000  # most texts to learn from, for each language
-SAMPLE_GRAMS = 200_000  # most n-grams to keep, by frequency
+LANGUAGE_GRAMS = 50_000  # most n-grams to keep for each language, by frequency: they fill a twentieth of its slots
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -79,15 +79,13 @@ def _places(grams: np.ndarray) -> list[np.ndarray]:
 
 
 def build_filters(counts: pd.DataFrame, languages: list[str], share: np.ndarray) -> LanguageFilters:
-    """Filters from n-gram counts (lang, gram, n)."""
+    """Filters from n-gram counts (lang, gram, n), where lang is a place in ``languages``."""
     slots = np.zeros((SLOTS, -(-len(languages) // 8)), np.uint8)
-    table = counts.pivot_table(index="gram", columns="lang", values="n", aggfunc="sum", fill_value=0).reindex(columns=languages, fill_value=0)
-    often = table.to_numpy(float) / np.maximum(1, table.to_numpy(float).sum(axis=0))
-    typical = (often > 0) & (often >= TYPICAL * often.max(axis=1, keepdims=True))
-    places = _places(table.index.to_numpy().astype(np.int64).view(np.uint64))
-    for i in range(len(languages)):
-        for at in places:
-            slots[at[typical[:, i]], i // 8] |= np.uint8(1 << (i % 8))
+    often = counts["n"] / counts.groupby("lang")["n"].transform("sum")
+    typical = counts[often >= TYPICAL * often.groupby(counts["gram"]).transform("max")]
+    for i, grams in typical.groupby("lang")["gram"]:
+        for at in _places(grams.to_numpy(np.int64).view(np.uint64)):
+            slots[at, i // 8] |= np.uint8(1 << (i % 8))
     filled = np.array([np.count_nonzero(slots[:, i // 8] & (1 << (i % 8))) / SLOTS for i in range(len(languages))])
     return LanguageFilters(languages, slots, filled**HASHES, share)
 
@@ -116,7 +114,10 @@ def learn_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> La
 
     counts = rows.where(taken).mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     sizes = np.array([n for _, n in found], float)
-    return build_filters(counts.orderBy(F.desc("n"), "lang", "gram").limit(SAMPLE_GRAMS).toPandas(), languages, sizes / sizes.sum())
+    place = F.create_map(*[F.lit(x) for i, lang in enumerate(languages) for x in (lang, i)])
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    most = counts.withColumn("rank", rank).where(F.col("rank") <= LANGUAGE_GRAMS)
+    return build_filters(most.select(F.element_at(place, F.col("lang")).alias("lang"), "gram", "n").toPandas(), languages, sizes / sizes.sum())
 
 
 def _predict(filters: LanguageFilters, texts: pa.Array) -> tuple[list[str], list[float]]:
