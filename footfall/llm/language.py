@@ -120,8 +120,8 @@ def learn_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> La
     return build_filters(most.select(F.element_at(place, F.col("lang")).alias("lang"), "gram", "n").toPandas(), languages, sizes / sizes.sum())
 
 
-def _predict(filters: LanguageFilters, texts: pa.Array) -> tuple[list[str], list[float]]:
-    languages, scores = [], []
+def _predict(filters: LanguageFilters, texts: pa.Array) -> tuple[list[str], list[float], list[float]]:
+    languages, scores, explained = [], [], []
     n_languages = len(filters.languages)
     bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
     for start, end, has_letter, grams, of in _text_grams(texts):
@@ -129,6 +129,7 @@ def _predict(filters: LanguageFilters, texts: pa.Array) -> tuple[list[str], list
         if not n_languages:
             languages += [UNKNOWN] * rows
             scores += [0.0] * rows
+            explained += [0.0] * rows
             continue
         first, *others = _places(grams)
         masks = filters.slots[first]
@@ -144,13 +145,15 @@ def _predict(filters: LanguageFilters, texts: pa.Array) -> tuple[list[str], list
         score = np.where(known > 0, hits.max(axis=1) / np.maximum(known, 1e-9), 0.0)
         languages += [filters.languages[b] if ok else UNKNOWN for b, ok in zip(best.tolist(), has_letter.tolist())]
         scores += np.where(has_letter, score, 0.0).tolist()
-    return languages, scores
+        explained += np.where(has_letter, hits.max(axis=1) / np.maximum(1, total[:, 0]), 0.0).tolist()
+    return languages, scores, explained
 
 
 def identify_languages(documents: DataFrame, filters: LanguageFilters, *keep: str | Column) -> DataFrame:
-    """``keep`` columns of each row of ``documents`` with lang_pred and score (0 to 1) of its whole text.
+    """``keep`` columns of each row of ``documents`` with lang_pred, score and explained (0 to 1) of its whole text.
 
-    The score is the winner's part of all languages' hits. A text that is null or has no letter is
+    The score is the winner's part of all languages' hits, so related languages lower it. ``explained`` is the part of the
+    text's n-grams that are typical of the winner; it is low for texts in a language that was not learnt. A text that is null or has no letter is
     ``und`` with score 0. One with letters but no known n-gram gets the most frequent language, with score 0.
     """
     learned = documents.sparkSession.sparkContext.broadcast(filters)
@@ -158,8 +161,8 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters, *keep: st
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages, scores = _predict(learned.value, batch.column(1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())], names=["row", "lang_pred", "score"])
+            languages, *parts = _predict(learned.value, batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(languages, pa.string()), *[pa.array(p, pa.float64()) for p in parts]], names=["row", "lang_pred", "score", "explained"])
 
-    schema = widened(rows.drop("text").schema, "lang_pred string, score double")
-    return rows.mapInArrow(predict, schema).select("row.*", "lang_pred", "score")
+    schema = widened(rows.drop("text").schema, "lang_pred string, score double, explained double")
+    return rows.mapInArrow(predict, schema).select("row.*", "lang_pred", "score", "explained")

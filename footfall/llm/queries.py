@@ -35,7 +35,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learnt from the documents that are not held out."""
     documents = read_table(spark, folder, "documents")
     filters = language.learn_languages(documents.where(~_held_out()))
-    return language.identify_languages(documents, filters, "doc_id", _held_out().alias("held_out"))
+    return language.identify_languages(documents, filters, "doc_id", _held_out().alias("held_out")).drop("explained")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
