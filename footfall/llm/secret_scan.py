@@ -106,7 +106,7 @@ def _linked(found: DataFrame) -> DataFrame:
         F.explode(F.sequence(cell, F.floor((F.col("end") - 1) / SCOPE))).alias("cell"),
     )
     weak = parts.where(F.col("kind") >= len(BASE)).withColumn(
-        "cell", F.explode(F.sequence(cell - 1, F.floor((F.col("end") - 1) / SCOPE) + 1))
+        "cell", F.explode(F.sequence(F.floor((F.col("start") - SCOPE - 1) / SCOPE), F.floor((F.col("end") + SCOPE) / SCOPE)))
     )
     left, right = weak.alias("weak"), near.alias("near")
     apart = F.greatest(F.col("near_start") - F.col("end"), F.col("start") - F.col("near_end"))
