@@ -57,10 +57,10 @@ def row_slices(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def small_batches(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about a slice of text each in column number ``text``, to keep results small."""
+def small_batches(batch: pa.RecordBatch, text: int, limit: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``limit`` bytes of text each in column number ``text``, to keep results small."""
     _, offsets = text_bytes(batch.column(text))
-    for start, end in row_slices(offsets, SLICE):
+    for start, end in row_slices(offsets, limit):
         yield batch.slice(start, end - start)
 
 

@@ -7,10 +7,31 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import exact_copies, language, mixing, near_copies, page_text, quality, secret_scan, subwords, vector_search, warc_bundles
+from footfall.llm import (
+    alignment,
+    exact_copies,
+    language,
+    mixing,
+    near_copies,
+    page_text,
+    quality,
+    resampling,
+    secret_scan,
+    subwords,
+    token_files,
+    vector_search,
+    warc_bundles,
+)
 from footfall.llm.common import read_table, staged
+from footfall.session import work_path
 
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED = "byte_bpe_50k.json", "piece_bpe_32k.model"
+END_ID = 2  # written after every document
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _held_out() -> Column:
@@ -63,8 +84,7 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's subword ids and of the text decoded from them."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return subwords.encode_documents(read_table(spark, folder, "documents"), path, "doc_id", results=("n_tokens", "ids_sha256", "decoded_sha256"))
+    return subwords.encode_documents(read_table(spark, folder, "documents"), _tokenizer(TOKENIZER), "doc_id", results=("n_tokens", "ids_sha256", "decoded_sha256"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +95,19 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest inner products for every hundredth vector."""
     return vector_search.top_k(read_table(spark, folder, "embeddings"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, as read back from bit-packed files."""
+    files = token_files.write_token_files(read_table(spark, folder, "documents"), _tokenizer(TOKENIZER), work_path(spark, "token-ids"), END_ID)
+    return token_files.read_token_files(files)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary correspond in every document."""
+    return alignment.align_tokens(read_table(spark, folder, "documents"), *map(_tokenizer, ALIGNED), "doc_id")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they look like the benchmark, with every document's score."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), "doc_id")
