@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import cached_property
@@ -27,11 +28,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from footfall.llm.common import small_batches, staged, widened
+from footfall.llm.common import Recent, small_batches, staged, widened
 from footfall.llm.subwords import byte_letters
 
-CHUNK = 16 << 20  # bytes of text that share one table of pairs
+CHUNK = 8 << 20  # characters of text that share one table of pairs
 CACHED_WORDS = 300_000
+LEARNT_WORDS = 20_000  # so many new words are aligned together
 # White space as both tokenizers see it: Python's, without the separators U+001C to U+001F. Words end before a space or
 # line feed only, as pieces may hold other white space.
 _BLANK, _OTHER, _FULL = r"[^\S\x1c-\x1f]", r"[^\S\x1c-\x1f \n]", r"[\S\x1c-\x1f]"
@@ -69,16 +71,16 @@ def align(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[in
         i += end_a <= end_b
         j += end_b <= end_a
         if end_a == end_b:
-            groups.append(",".join(map(str, ids_a[from_i:i])) + "|" + ",".join(map(str, ids_b[from_j:j])))
+            groups.append(f"{','.join(map(str, ids_a[from_i:i]))}|{','.join(map(str, ids_b[from_j:j]))}")
             from_i, from_j = i, j
-    return Aligned(len(ids_a), len(ids_b), len(groups), ";".join(groups), np.array(links, "<i8").tobytes())
+    return Aligned(len(ids_a), len(ids_b), len(groups), ";".join(groups), struct.pack(f"<{len(links)}q", *links))
 
 
-class Aligner(dict):
+class Aligner(Recent):
     """Alignments of words seen lately; None where a tokenizer does not give a word's bytes back."""
 
     def __init__(self, first: str, second: bytes) -> None:
-        super().__init__()
+        super().__init__(CACHED_WORDS)
         self.first = Tokenizer.from_str(first)
         self.first.encode_special_tokens = True
         self.first.no_truncation()
@@ -98,9 +100,9 @@ class Aligner(dict):
         ends_blank = [word for word in words if word[-1].isspace() and word[-1] not in "\x1c\x1d\x1e\x1f"]
         for word in ends_blank:
             self._learn([word] if word[0] == " " else [" a", word])
-        others = set(words).difference(ends_blank)
-        if others:
-            self._learn([" a", *others])  # the second tokenizer puts a space before every text
+        others = list(set(words).difference(ends_blank))
+        for i in range(0, len(others), LEARNT_WORDS):
+            self._learn([" a", *others[i : i + LEARNT_WORDS]])  # the second tokenizer puts a space before every text
 
     def _learn(self, words: list[str]) -> None:
         text = "".join(words)
@@ -128,11 +130,8 @@ class Aligner(dict):
             self[word] = align(own_a, ends_a[a], own_b, ends_b[b]) if same else None
 
     def find(self, words: list[str]) -> list[Aligned | None]:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        new = [word for word in words if word not in self]
-        if new:
-            self.learn(new)
+        self.trim()
+        self.learn(self.unknown(words))
         return list(map(self.__getitem__, words))
 
 

@@ -64,6 +64,30 @@ def small_batches(batch: pa.RecordBatch, text: int, limit: int = SLICE) -> Itera
         yield batch.slice(start, end - start)
 
 
+class Recent(dict):
+    """Values of words seen lately. When ``trim`` finds more than ``limit``, those not asked for since the last time go."""
+
+    def __init__(self, limit: int) -> None:
+        super().__init__()
+        self.limit, self.older = limit, {}
+
+    def trim(self) -> None:
+        if len(self) > self.limit:
+            self.older = dict(self)
+            self.clear()
+
+    def unknown(self, words: Iterable[str]) -> list[str]:
+        """Those of some different words that have no value yet."""
+        new = []
+        for word in words:
+            if word not in self:
+                if word in self.older:
+                    self[word] = self.older[word]
+                else:
+                    new.append(word)
+        return new
+
+
 @cache
 def _powers() -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse, modulo 2**64."""

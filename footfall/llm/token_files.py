@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from footfall.llm.common import SLICE, small_batches, staged
+from footfall.llm.common import SLICE, Recent, small_batches, staged
 
 BLOCK = 1 << 16
 FILE_IDS = 1 << 28  # a task starts another file after so many ids
@@ -143,21 +143,23 @@ class TokenReader:
             yield value
 
 
-class TextEncoder(dict):
+class TextEncoder(Recent):
     """Ids of whole texts, as the tokenizers library gives them without special tokens, truncation or padding.
 
     Where a tokenizer drops white space and it parts its words, the library gets each new word once, and
-    words seen lately are kept. Otherwise it gets whole texts.
+    words seen lately are kept. Otherwise it gets whole texts. Words of letters a-z are looked up without
+    capitals and without the mark after them, if the tokenizer treats these alike.
     """
 
     def __init__(self, settings: str) -> None:
-        super().__init__()
-        self.older: dict[str, bytes] = {}
+        super().__init__(CACHED_WORDS)
         self.tokenizer = Tokenizer.from_str(settings)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         blank = " \t\n\v\f\r"
         self.by_word = not self._ids(blank) and all(self._ids(f"a{c}b") == self._ids("a") + self._ids("b") for c in blank)
+        self.marks = {"": b""} | {c: np.array(self._ids(c), "<u4").tobytes() for c in ".,"}
+        self.plain = all(self._ids(f"Ab{c}") == self._ids("ab") + self._ids(c) for c in self.marks)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -173,18 +175,21 @@ class TextEncoder(dict):
 
     def _find(self, words: list[str]) -> list[bytes]:
         """Ids of each word as little-endian 32-bit integers."""
-        if len(self) > CACHED_WORDS:  # words that come again move back from the older ones
-            self.older = dict(self)
-            self.clear()
-        new = []
-        for word in words:
-            if word not in self:
-                if word in self.older:
-                    self[word] = self.older[word]
+        self.trim()
+        new, forms = self.unknown(words), []
+        if self.plain:
+            rest = []
+            for word in new:
+                mark = word[-1:] if word[-1:] in self.marks else ""
+                stem = word[: len(word) - len(mark)]
+                if stem.isascii() and stem.isalpha():
+                    forms.append((word, stem.lower(), mark))
                 else:
-                    new.append(word)
+                    rest.append(word)
+            new = rest + self.unknown({stem for _, stem, _ in forms})
         if new:
             self._learn(new)
+        self.update((word, self[stem] + self.marks[mark]) for word, stem, mark in forms)
         return list(map(self.__getitem__, words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
