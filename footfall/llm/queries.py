@@ -69,7 +69,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-copies of every document: sets of three-word runs that share 85 % of their union."""
-    return near_copies.link_near_copies(read_table(spark, folder, "documents"), words=3, percent=85).drop("text_hash")
+    linked = near_copies.link_near_copies(read_table(spark, folder, "documents"), words=3, percent=85).drop("text_hash")
+    return linked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
