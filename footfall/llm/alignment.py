@@ -19,7 +19,6 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,14 +40,9 @@ _WORDS = re.compile(rf"{_BLANK}*{_FULL}+(?:{_OTHER}{_BLANK}*{_FULL}+)*(?:{_OTHER
 _COUNTS = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string"
 
 
-class Aligned(NamedTuple):
-    """A word's tokens in both vocabularies."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str  # ids, as in "a1,a2|b1;a3|b2,b3"
-    links: bytes  # of every link, the first id times 2**32 plus the second
+# A word's alignment: numbers of its tokens in both vocabularies and of their groups; the groups' ids, as in
+# "a1,a2|b1;a3|b2,b3"; and for every link the first id times 2**32 plus the second, as 64-bit integers.
+Aligned = tuple[int, int, int, str, bytes]
 
 
 def refined_ends(starts: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -71,9 +65,11 @@ def align(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[in
         i += end_a <= end_b
         j += end_b <= end_a
         if end_a == end_b:
-            groups.append(f"{','.join(map(str, ids_a[from_i:i]))}|{','.join(map(str, ids_b[from_j:j]))}")
+            one = str(ids_a[from_i]) if i == from_i + 1 else ",".join(map(str, ids_a[from_i:i]))
+            other = str(ids_b[from_j]) if j == from_j + 1 else ",".join(map(str, ids_b[from_j:j]))
+            groups.append(f"{one}|{other}")
             from_i, from_j = i, j
-    return Aligned(len(ids_a), len(ids_b), len(groups), ";".join(groups), struct.pack(f"<{len(links)}q", *links))
+    return len(ids_a), len(ids_b), len(groups), ";".join(groups), struct.pack(f"<{len(links)}q", *links)
 
 
 class Aligner(Recent):
@@ -123,10 +119,11 @@ class Aligner(Recent):
             ends = refined_ends(spans[:, 0], spans[:, 1], sizes[ids])
             sides.append((np.searchsorted(spans[:, 0], begins).tolist(), ids.tolist(), ends.tolist()))
         (cuts_a, all_a, ends_a), (cuts_b, all_b, ends_b) = sides
+        all_same = b"".join(map(self.bytes_a.__getitem__, all_a)) == data == b"".join(map(self.bytes_b.__getitem__, all_b))
         for i, word in enumerate(words):
             a, b = slice(cuts_a[i], cuts_a[i + 1]), slice(cuts_b[i], cuts_b[i + 1])
-            own_a, own_b, own = all_a[a], all_b[b], word.encode()
-            same = b"".join(map(self.bytes_a.__getitem__, own_a)) == own == b"".join(map(self.bytes_b.__getitem__, own_b))
+            own_a, own_b = all_a[a], all_b[b]
+            same = all_same or b"".join(map(self.bytes_a.__getitem__, own_a)) == word.encode() == b"".join(map(self.bytes_b.__getitem__, own_b))
             self[word] = align(own_a, ends_a[a], own_b, ends_b[b]) if same else None
 
     def find(self, words: list[str]) -> list[Aligned | None]:
@@ -173,13 +170,13 @@ class _Chunk:
         whole = _sums(np.array([x is None for x in found], bool)[codes], ends) == 0  # texts that both tokenizers give back
         codes = codes[np.repeat(whole, self.counts)]
         ends = np.concatenate([[0], np.cumsum(np.where(whole, self.counts, 0))])
-        found = [x or Aligned(0, 0, 0, "", b"") for x in found]
+        found = [x or (0, 0, 0, "", b"") for x in found]
 
         totals = [pa.array(_sums(np.array([x[i] for x in found], np.int64)[codes], ends)) for i in range(3)]
-        link_ends = np.cumsum([0] + [len(x.links) // 8 for x in found])
-        links = np.frombuffer(b"".join(x.links for x in found), "<i8")
+        link_ends = np.cumsum([0] + [len(x[4]) // 8 for x in found])
+        links = np.frombuffer(b"".join(x[4] for x in found), "<i8")
         totals.append(pa.array(_sums(np.diff(link_ends)[codes], ends)))
-        names = [x.groups for x in found]
+        names = [x[3] for x in found]
         digests, parts = [], []
         for start, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
             own = codes[start:end]
