@@ -2,30 +2,35 @@
 
 A site repeats its menus and notices from page to page. So pages are sorted by host and URL path,
 each is compared with the neighbour whose path is nearest, their lines are aligned by longest common
-subsequence, and shared lines are deleted. Copies of a page share its text too, so they are passed over
-until a page with other text comes. Marked menus, footers, adverts, forms and comments go in
-any case, since many change from page to page. Lines inside an ``article`` or ``main`` element stay
-even when shared, as copies of an article share all of it.
+subsequence, and shared lines are deleted. Pages whose lines differ in numbers only, such as a counter of
+views, are one page here, so that copies do not delete each other. Marked menus, footers, adverts, forms and comments go in any case, since many
+change from page to page. Lines inside an ``article`` or ``main`` element stay even when shared, as
+versions of an article share most of it; pages that have no other lines need no neighbour.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import islice
 from os.path import commonprefix
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.common import small_batches, staged, widened, with_positions
+
+BLOCK_PAGES = 500  # different pages in a row that one task compares
+
 # Elements whose content is never text of the page. That of the first ones is no markup and runs to their closing tag or
 # the end of the page. The others hide what stands before their own closing tag, and nothing if there is none.
 RAW = set("script style textarea title".split())
-HIDDEN = set("template noscript svg iframe object math select".split())
+HIDDEN = set("template noscript svg iframe object select annotation annotation-xml".split())
 # Elements around the main text, and whole names in a class, id or role that say the same. An article inside is main text
 # all the same, but not one among comments or adverts.
 AROUND = set("nav footer aside form button dialog menu option".split())
@@ -40,7 +45,7 @@ BLOCKS = set(
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 MAIN = {"article", "main"}
 REMARK_WORDS = set("ad ads advert advertisement comment comments sponsored".split())
-# A form that holds one of these, or most of the page's text, is wrapped around the page.
+# A form that holds one of these, or all of the page's text, is wrapped around the page.
 PAGE_PARTS = MAIN | {"nav", "header", "footer", "h1"}
 
 _TOKEN = re.compile(
@@ -65,7 +70,7 @@ def _tokens(html: str) -> list[re.Match]:
         at = token.end()
         tag = (token["tag"] or "").lower()
         empty = tag and token["rest"].endswith("/")
-        drawn = any(name in ("svg", "math") for name, _ in hidden)
+        drawn = any(name == "svg" for name, _ in hidden)
         if tag in RAW and not token["close"]:
             if not (empty and drawn):
                 end = _RAW_END[tag].search(html, at)
@@ -76,7 +81,7 @@ def _tokens(html: str) -> list[re.Match]:
                     del tokens[hidden[i][1] :], hidden[i:]
                     break
         elif tag in HIDDEN:
-            if not (empty and tag in ("svg", "math")):
+            if not (empty and tag == "svg"):
                 hidden.append((tag, len(tokens)))
         else:
             tokens.append(token)
@@ -101,26 +106,22 @@ def _around(tag: str, rest: str, in_main: bool) -> int:
 def _page_forms(tokens: list[re.Match]) -> set[int]:
     """Places of the forms that are wrapped around the page."""
     found: set[int] = set()
-    sizes: dict[int, int] = {}
-    start, total = None, 0  # forms do not nest
+    start, forms, outside = None, set(), False  # forms do not nest
     for i, token in enumerate(tokens):
         tag = (token["tag"] or "").lower()
         if token["text"]:
-            size = len(token["text"].strip())
-            total += size
-            if start is not None:
-                sizes[start] += size
+            outside |= start is None and not token["text"].isspace()
         elif tag == "form":
             if token["close"]:
                 start = None
             elif start is None:
                 start = i
-                sizes[i] = 0
+                forms.add(i)
         elif tag in PAGE_PARTS and start is not None:
             found.add(start)
-    if start is not None:
-        found.add(start)  # never closed
-    return found | {i for i, size in sizes.items() if 2 * size > total}
+    if not outside:
+        return forms
+    return found if start is None else found | {start}  # one that never ends holds the rest of the page
 
 
 def page_lines(html: str) -> list[Line]:
@@ -181,120 +182,114 @@ def page_lines(html: str) -> list[Line]:
     return lines
 
 
+def _common_lengths(a: list[str], b: list[str]) -> np.ndarray:
+    """Length of the longest common subsequence of ``a`` with the first 0, 1, 2... lines of ``b``."""
+    places: defaultdict[str, int] = defaultdict(int)
+    for j, line in enumerate(b):
+        places[line] |= 1 << j
+    every = (1 << len(b)) - 1
+    free = every  # a zero marks where the length grows; one step takes a whole line of the usual table
+    for line in a:
+        if line in places:
+            met = free & places[line]
+            free = ((free + met) | (free - met)) & every
+    grows = np.frombuffer((every ^ free).to_bytes(len(b) // 8 + 1, "little"), np.uint8)
+    return np.concatenate([[0], np.cumsum(np.unpackbits(grows, bitorder="little")[: len(b)], dtype=np.int64)])
+
+
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
     """Places in ``a`` of a longest common subsequence with ``b``."""
-    places = defaultdict(list)
-    for j, line in enumerate(b):
-        places[line].append(j)
-    ends: list[int] = []  # ends[n]: smallest place in b where a common subsequence of n + 1 lines ends
-    chains: list[tuple] = []
-    for i, line in enumerate(a):
-        for j in reversed(places.get(line, ())):
-            n = bisect_left(ends, j)
-            chain = (i, chains[n - 1] if n else None)
-            if n == len(ends):
-                ends.append(j)
-                chains.append(chain)
-            else:
-                ends[n], chains[n] = j, chain
-    found, chain = set(), chains[-1] if chains else None
-    while chain:
-        found.add(chain[0])
-        chain = chain[1]
+    found: set[int] = set()
+    parts = [(0, len(a), 0, len(b))]
+    while parts:
+        start, end, begin, stop = parts.pop()
+        while start < end and begin < stop and a[start] == b[begin]:
+            found.add(start)
+            start, begin = start + 1, begin + 1
+        while start < end and begin < stop and a[end - 1] == b[stop - 1]:
+            found.add(end - 1)
+            end, stop = end - 1, stop - 1
+        if start == end or begin == stop:
+            continue
+        if end - start == 1:
+            if a[start] in b[begin:stop]:
+                found.add(start)
+            continue
+        # Halve ``a``, and cut ``b`` where both halves have most in common with their parts.
+        middle = (start + end) // 2
+        before = _common_lengths(a[start:middle], b[begin:stop])
+        after = _common_lengths(a[middle:end][::-1], b[begin:stop][::-1])[::-1]
+        cut = begin + int(np.argmax(before + after))
+        parts += [(start, middle, begin, cut), (middle, end, cut, stop)]
     return found
 
 
-def _own_words(lines: list[str], other: list[str]) -> set[str]:
-    """Words of the lines that are not shared, without numbers."""
-    shared = shared_lines(lines, other)
-    return {word for i, line in enumerate(lines) if i not in shared for word in re.findall(r"[^\W\d_]+", line.lower())}
+def kept_lines(lines: list[Line], neighbour: list[Line]) -> list[int]:
+    """Places of the lines that stay: those of the main part, and those that the neighbour does not share."""
+    shared = shared_lines([line.text for line in lines], [line.text for line in neighbour])
+    return [i for i, line in enumerate(lines) if line.main or i not in shared]
 
 
-def is_copy(lines: list[Line], other: list[Line]) -> bool:
-    """Whether two pages have the same text: without shared lines, no words are left, or half of them are the same."""
-    a, b = [line.text for line in lines], [line.text for line in other]
-    if a == b:
-        return True
-    own, others = _own_words(a, b), _own_words(b, a)
-    return 2 * len(own & others) >= len(own | others)
+_LINES = "array<struct<text: string, main: boolean>>"
+_LINES_TYPE = pa.list_(pa.struct([("text", pa.string()), ("main", pa.bool_())]))
 
 
-def main_text(lines: list[Line], neighbour: list[Line]) -> str:
-    """The page's text without the lines that it shares with its neighbour outside the main part.
+def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each page that needs no neighbour, or the lines of one that does."""
+    for batch in (part for whole in batches for part in small_batches(whole, 1)):
+        texts, waiting = [], []
+        for host, html in zip(batch.column(0).field("host").to_pylist(), batch.column(1).to_pylist()):
+            lines = page_lines(html or "")
+            alone = not host or all(line.main for line in lines)
+            texts.append("\n\n".join(line.text for line in lines) if alone else None)
+            waiting.append(None if alone else [line._asdict() for line in lines])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(waiting, _LINES_TYPE)], names=["page", "text", "lines"])
 
-    A page whose whole text is part of its neighbour's keeps it.
-    """
-    shared: set[int] = set()
-    if not all(line.main for line in lines) and not is_copy(lines, neighbour):
-        shared = shared_lines([line.text for line in lines], [line.text for line in neighbour])
-        if len(shared) == len(lines):
-            shared = set()
-    return "\n\n".join(line.text for i, line in enumerate(lines) if line.main or i not in shared)
-
-
-class _Page(NamedTuple):
-    page_id: int | None
-    url: str | None
-    host: str
-    path: str
-    lines: list[Line]
-
-
-def _nearest(page: _Page, others: list[_Page | None]) -> list[Line]:
-    """Lines of the neighbour on the same host whose path has the longest common start."""
-    same = [o for o in others if o is not None and o.host == page.host and page.host]
-    return max(same, key=lambda o: len(commonprefix([o.path, page.path]))).lines if same else []
-
-
-def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def texts() -> Iterator[tuple]:
-        before: _Page | None = None
-        copies: list[_Page] = []  # pages in a row with the same text, which wait for one with another
-        for batch in batches:
-            for page_id, url, host, path, html in zip(*(c.to_pylist() for c in batch.columns)):
-                page = _Page(page_id, url, host, path, page_lines(html or ""))
-                if copies and host and copies[-1].host == host and is_copy(copies[-1].lines, page.lines):
-                    if copies[-1].lines == page.lines:
-                        page = page._replace(lines=copies[-1].lines)  # held once
-                    copies.append(page)
-                    continue
-                for copy in copies:
-                    yield copy.page_id, copy.url, main_text(copy.lines, _nearest(copy, [before, page]))
-                before, copies = copies[-1] if copies else None, [page]
-        for copy in copies:
-            yield copy.page_id, copy.url, main_text(copy.lines, _nearest(copy, [before]))
-
-    held = []
-    for row in texts():
-        held.append(row)
-        if len(held) == 1000:
-            yield _batch(held)
-            held = []
-    if held:
-        yield _batch(held)
-
-
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    page_ids, urls, texts = zip(*rows)
-    return pa.RecordBatch.from_arrays([pa.array(page_ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
+
+def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places of the lines that stay, for pages in order; each block of pages comes with the page before it and the one after it."""
+
+    def kept(pages: Iterator[dict]) -> Iterator[tuple[str, str, list[int]]]:
+        before, page = None, next(pages, None)
+        while page:
+            after = next(pages, None)
+            if page["position"] // BLOCK_PAGES == page["block"]:
+                near = [p for p in (before, after) if p and p["block"] == page["block"] and p["host"] == page["host"]]
+                nearest = max(near, key=lambda p: len(commonprefix([p["path"], page["path"]])), default={"lines": []})
+                lines, others = ([Line(**line) for line in p["lines"]] for p in (page, nearest))
+                yield page["host"], page["digest"], kept_lines(lines, others)
+            before, page = page, after
+
+    found = kept(page for batch in batches for part in range(0, batch.num_rows, 100) for page in batch.slice(part, 100).to_pylist())
+    while rows := list(islice(found, 1000)):
+        hosts, digests, places = zip(*rows)
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(digests, pa.string()), pa.array(places, pa.list_(pa.int32()))], names=["host", "digest", "kept"])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url and main text of every row of ``pages`` (page_id, url, html).
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by an empty line. A page without text, or with a null html, gets an empty string. Pages
-    with a null or strange url have no neighbour. Repeated rows each get a row. Pages are dealt by
-    ranges of (host, path), so that a site of any size spreads over tasks; a page at the edge of a
-    range has a neighbour on one side only.
+    joined by an empty line. A page without text, or with a null html, gets an empty string, and so does one
+    that only repeats lines of its neighbour. Pages with a null or strange url have no neighbour. Repeated
+    rows each get a row, pages of any length are read whole, and no pages give no rows. The result does not
+    depend on how the pages are dealt out: a site of any size spreads over tasks, and the pages at the edges
+    of a task's share meet their real neighbours.
     """
     url = F.coalesce("url", F.lit(""))
-    rows = pages.select(
-        "page_id",
-        "url",
-        F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1)).alias("host"),
-        F.regexp_extract(url, r"^[^:]+://[^/?#]+([^?#]*)", 1).alias("path"),
-        "html",
-    )
-    order = ["host", "path", "page_id"]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_extract, "page_id bigint, url string, text string")
+    host = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1)).alias("host")
+    path = F.regexp_extract(url, r"^[^:]+://[^/?#]+([^?#]*)", 1).alias("path")
+    rows = pages.select(F.struct("page_id", "url", host, path).alias("page"), "html")
+    parsed = staged(rows.mapInArrow(_parse, widened(rows.drop("html").schema, f"text string, lines {_LINES}")).select("page.*", "text", "lines"), "page-lines")
+    done = parsed.where("lines is null").select("page_id", "url", "text")
+    waiting = parsed.where("lines is not null").drop("text").withColumn("digest", F.sha2(F.regexp_replace(F.to_json("lines"), "[0-9]+", "").cast("binary"), 256))
+    if waiting.isEmpty():
+        return done
+
+    different = waiting.groupBy("host", "digest").agg(F.min("path").alias("path"), F.min("lines").alias("lines"))
+    placed = with_positions(different, [F.col("host"), F.col("path"), F.col("digest")])
+    blocks = [F.floor((F.col("position") + i) / BLOCK_PAGES) for i in (-1, 0, 1)]
+    dealt = placed.withColumn("block", F.explode(F.array_distinct(F.array(*blocks)))).repartition("block").sortWithinPartitions("block", "position")
+    places = dealt.mapInArrow(_compare, "host string, digest string, kept array<int>")
+    text = F.array_join(F.transform("kept", lambda i: F.col("lines")[i]["text"]), "\n\n").alias("text")
+    return done.unionByName(waiting.join(places, ["host", "digest"]).select("page_id", "url", text))

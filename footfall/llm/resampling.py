@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import PreTokenizedString, Regex
 from tokenizers.pre_tokenizers import Split
 
-from footfall.llm.common import SLICE, small_batches, staged, widened
+from footfall.llm.common import SLICE, small_batches, staged, widened, with_positions
 
 BUCKETS = 10_000
 RUN_WORDS = 2  # features are runs of one to so many words
@@ -122,24 +122,6 @@ def _noise(doc_id: Column, seed: int) -> Column:
     return F.floor(-1000 * F.log(-F.log((F.conv(digits, 16, 10).cast("bigint") + 0.5) / 4294967296.0)))
 
 
-def _with_positions(rows: DataFrame, order: list[Column]) -> DataFrame:
-    """``rows`` with ``position``, from 1 in the given order over the whole table.
-
-    Tasks sort a range each and number their own rows. The few totals of the ranges then shift them.
-    """
-    numbered = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id())
-    numbered = staged(numbered, "in-order")  # the number's high bits name the range, so it must not be worked out again
-    task = F.shiftright("at", 33)
-    sizes = sorted((r["task"], r["count"]) for r in numbered.groupBy(task.alias("task")).count().collect())
-    starts, before = [], 0
-    for number, size in sizes:
-        starts.append((number, before))
-        before += size
-    shifts = rows.sparkSession.createDataFrame(starts, "task bigint, shift bigint")
-    placed = numbered.join(F.broadcast(shifts), task == F.col("task"))  # one row for each task
-    return placed.withColumn("position", F.col("shift") + F.col("at").bitwiseAND((1 << 33) - 1) + 1).drop("at", "task", "shift")
-
-
 def resample(documents: DataFrame, target: DataFrame, *keep: str | Column, percent: int = 25, least_words: int = 20, seed: int = 7) -> DataFrame:
     """``keep`` columns of every row of ``documents`` (doc_id, text), with its score and whether it is drawn.
 
@@ -154,7 +136,7 @@ def resample(documents: DataFrame, target: DataFrame, *keep: str | Column, perce
     scored = _weighted(measured, gains).withColumn("score", F.col("weight") + _noise(F.col("row.doc_id"), seed))
     enough = F.col("n_words") < least_words  # false sorts first
     order = [enough, F.desc("score"), F.asc_nulls_last("row.doc_id"), F.desc("weight"), F.desc("n_features")]
-    placed = _with_positions(scored, order)
+    placed = with_positions(scored, order)
     drawn = placed.where(~enough).count() * percent // 100
     rank = F.when(~enough & (F.col("position") <= drawn), F.col("position"))
     return placed.select("row.kept.*", "n_features", "weight", "score", rank.alias("rank"))

@@ -9,7 +9,7 @@ def _texts(html):
     return [line.text for line in page_lines(html)]
 
 
-@pytest.mark.parametrize("tag", ['<svg class="x"/>', "<math/>", '<object data="x">', "<select><option>a<option>b", "<svg><style/></svg>", "<iframe src=x>"])
+@pytest.mark.parametrize("tag", ['<svg class="x"/>', '<object data="x">', "<select><option>a<option>b", "<svg><style/></svg>", "<iframe src=x>"])
 def test_hidden_elements_without_closing_tag_hide_nothing_else(tag):
     assert _texts(f"<article><p>One</p>{tag}<p>Two</p></article><p>Three</p>") == ["One", "Two", "Three"]
     name = tag[1:].split()[0].split(">")[0].strip("/")
