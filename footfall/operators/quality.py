@@ -20,6 +20,7 @@ from footfall.functions.timekeys import (
     us_week,
 )
 from footfall.operators.conform import check_lines, conform_lines
+from footfall.operators.upsert import with_arrival
 from footfall.schema import CSV_COLUMNS, KEY_COLUMNS, VALUE_COLUMNS
 
 
@@ -170,3 +171,16 @@ def event_day_partition_keys(events: DataFrame) -> DataFrame:
         bounds["day_start"].alias("day_start"),
         bounds["day_end"].alias("day_end"),
     )
+
+
+def late_line_share_per_day(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per UTC event date: its valid lines, those from files that cover a later day, and the lines by lag in days.
+
+    A line whose file the listing does not name fails the job.
+    """
+    covered = files.select("file_name", F.col("covers_date").cast("timestamp").alias("landed_at"))
+    event_date = F.to_date("event_time")
+    lags = with_arrival(lines, covered).groupBy(event_date.alias("event_date"), F.datediff("landed_at", event_date).alias("lag")).agg(F.count("*").alias("n"))
+    late = F.sum(F.when(F.col("lag") > 0, F.col("n")).otherwise(0))
+    by_lag = F.map_from_entries(F.collect_list(F.struct("lag", "n")))  # one entry for each different lag of a date
+    return lags.groupBy("event_date").agg(F.sum("n").alias("lines"), late.alias("late_lines"), (late / F.sum("n")).alias("late_share"), by_lag.alias("lines_by_lag"))

@@ -4,6 +4,8 @@
         --landing hdfs:///landing --file landing/20200101/events.csv [--listing hdfs:///listing] [--full]
     spark-submit footfall/plans/commands.py count --table hdfs:///wh/events \\
         --collections hdfs:///wh/user_counts [--run-date 2020-01-07]
+    spark-submit footfall/plans/commands.py count --database shop --name events \\
+        --collections hdfs:///wh/user_counts [--run-date 2020-01-07 | --full]
 
 (``python -m footfall.plans.commands ...`` works the same with a local Spark.)
 
@@ -11,6 +13,7 @@
 the event table; ``--full`` rebuilds the table from them instead. Without a
 listing, files count as landed in the order given. ``count`` publishes the
 hourly and daily collections for the whole table, or replaces one run date.
+For a table named in the catalog, that date is today (UTC) unless one is given.
 Errors are raised (a non-zero exit), never only logged.
 """
 
@@ -45,10 +48,14 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def count(spark: SparkSession, args: argparse.Namespace) -> None:
-    events = EventTable(spark, args.table).read()
     collections = user_counts.CountCollections(spark, args.collections, fmt=args.format)
-    if args.run_date:
-        user_counts.refresh_day(spark, events, dt.date.fromisoformat(args.run_date), collections)
+    run_date = dt.date.fromisoformat(args.run_date) if args.run_date else None
+    if args.name and not args.full:
+        user_counts.refresh_named_table(spark, args.database, args.name, collections, run_date)
+        return
+    events = spark.table(f"`{args.database}`.`{args.name}`") if args.name else EventTable(spark, args.table).read()
+    if run_date and not args.full:
+        user_counts.refresh_day(spark, events, run_date, collections)
     else:
         user_counts.full_refresh(spark, scan_full(events), collections)
 
@@ -65,7 +72,11 @@ def parser() -> argparse.ArgumentParser:
     lp.add_argument("--database")
     lp.add_argument("--name")
     cp = sub.add_parser("count", help="publish hourly and daily distinct-user counts")
-    cp.add_argument("--table", required=True)
+    source = cp.add_mutually_exclusive_group(required=True)
+    source.add_argument("--table", help="location of the event table")
+    source.add_argument("--name", help="name of the event table in the catalog")
+    cp.add_argument("--database", default="default", help="namespace of the named table")
+    cp.add_argument("--full", action="store_true", help="count the whole table")
     cp.add_argument("--collections", required=True)
     cp.add_argument("--run-date", help="replace only this UTC date (yyyy-mm-dd)")
     cp.add_argument("--format", default="json")

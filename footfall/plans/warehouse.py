@@ -19,6 +19,7 @@ from footfall.operators import activity as act
 from footfall.operators import approx as apx
 from footfall.operators import engagement as eng
 from footfall.operators import forecast
+from footfall.operators import products
 from footfall.operators import profiles as prof
 from footfall.operators import quality as qual
 from footfall.operators.conform import conform_lines, quarantine_lines
@@ -26,6 +27,7 @@ from footfall.operators.upsert import change_log
 from footfall.plans import ingest
 from footfall.plans import user_counts as uc
 from footfall.functions.timekeys import dates_between
+from footfall.plans.table_copies import publish_in_format
 from footfall.session import prepare_session, work_path
 from footfall.sources.event_table import EventTable, scan_day, scan_full, scan_partition
 from footfall.sources.tables import read_table
@@ -295,6 +297,38 @@ def hourly_user_count_by_brand(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def late_line_share_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event date, the share of valid lines that came in a file covering a later day, and how late they were."""
+    return qual.late_line_share_per_day(conform_lines(raw_lines(spark, folder)), landing_listing(spark, folder))
+
+
+# --- products and sales ------------------------------------------------------------------------
+def related_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the ten products most often seen in the same sessions ('others also viewed')."""
+    return products.related_products(stored_events(spark, folder))
+
+
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products still lying in each user's cart, for reminder messages."""
+    return products.abandoned_carts(stored_events(spark, folder))
+
+
+def sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases, buyers and revenue per date and top-level category, with subtotals and a grand total."""
+    return products.sales_report(stored_events(spark, folder))
+
+
+def user_first_touch_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Category of each user's first event with their later purchases per category, to judge what wins buyers."""
+    return products.user_first_touch_category(stored_events(spark, folder))
+
+
+def event_table_change_format(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored event table copied to uncompressed ORC files and read back by its published name."""
+    target = work_path(spark, "orc-copies")
+    return publish_in_format(spark, stored_events(spark, folder), target, "footfall", f"orc_{target[-12:]}", "orc", {"compression": "none"})
+
+
 # --- ingest ------------------------------------------------------------------------------------
 def restored_table(spark: SparkSession, folder: str, label: str) -> EventTable:
     """A writable event table in the work folder, restored from the folder's stored snapshot."""

@@ -135,6 +135,12 @@ class EventTable:
         ).partitionBy(*PARTITION_COLUMNS).parquet(self.location)
         self._register()
 
+    def clear_partitions(self, partitions: list[tuple[int, int]]) -> None:
+        """Overwrite the listed (year, week) partitions with no rows."""
+        empty = self.spark.createDataFrame([], EVENT_SCHEMA).drop(*PARTITION_COLUMNS)
+        for year, week in partitions:
+            empty.write.mode("overwrite").parquet(f"{self.location}/year={year}/week={week}")
+
     def write_quarantine(self, rejected: DataFrame, replace_all: bool) -> None:
         """Keep rejected lines beside the table, partitioned by file.
 
