@@ -17,16 +17,20 @@ from pyspark.sql import functions as F
 
 from footfall.operators import activity as act
 from footfall.operators import approx as apx
+from footfall.operators import buyers
 from footfall.operators import engagement as eng
 from footfall.operators import forecast
 from footfall.operators import products
 from footfall.operators import profiles as prof
 from footfall.operators import quality as qual
+from footfall.operators import revisions
 from footfall.operators.conform import conform_lines, quarantine_lines
 from footfall.operators.upsert import change_log
 from footfall.plans import ingest
 from footfall.plans import user_counts as uc
 from footfall.functions.timekeys import dates_between
+from footfall.plans.partition_rebuild import compare_partitions, rebuild_partitions
+from footfall.plans.product_details import restore_details
 from footfall.plans.table_copies import publish_in_format
 from footfall.session import prepare_session, work_path
 from footfall.sources.event_table import EventTable, scan_day, scan_full, scan_partition
@@ -302,6 +306,13 @@ def late_line_share_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return qual.late_line_share_per_day(conform_lines(raw_lines(spark, folder)), landing_listing(spark, folder))
 
 
+def daily_count_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How each date's distinct users grew as files landed, to tell when a published count can be trusted."""
+    return revisions.daily_count_revisions(
+        stored_events(spark, folder), conform_lines(raw_lines(spark, folder)), landing_listing(spark, folder)
+    )
+
+
 # --- products and sales ------------------------------------------------------------------------
 def related_products(spark: SparkSession, folder: str) -> DataFrame:
     """For each product, the ten products most often seen in the same sessions ('others also viewed')."""
@@ -323,6 +334,11 @@ def user_first_touch_category(spark: SparkSession, folder: str) -> DataFrame:
     return products.user_first_touch_category(stored_events(spark, folder))
 
 
+def next_week_buyer_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user, the probability of buying within the coming week, to aim campaigns, and whether they bought."""
+    return buyers.next_week_buyer_scores(stored_events(spark, folder))
+
+
 def event_table_change_format(spark: SparkSession, folder: str) -> DataFrame:
     """The stored event table copied to uncompressed ORC files and read back by its published name."""
     target = work_path(spark, "orc-copies")
@@ -367,6 +383,22 @@ def ingest_file_backlog_resumable(spark: SparkSession, folder: str) -> DataFrame
     return ingest.load_backlog(spark, table, raw_lines(spark, folder), landing_listing(spark, folder), progress)
 
 
+def weekly_partition_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Every weekly partition rebuilt from the landed lines alone, compared with the stored one."""
+    rebuilt = rebuild_partitions(
+        spark, raw_lines(spark, folder), landing_listing(spark, folder), work_path(spark, "rebuilt-partitions")
+    )
+    return compare_partitions(rebuilt, stored_events(spark, folder))
+
+
+def repair_missing_product_details(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged event table with emptied categories and brands restored from other events of the same product."""
+    table = restored_table(spark, folder, "repair-table")
+    ingest.merge_lines(spark, table, raw_lines(spark, folder), landing_listing(spark, folder))
+    restore_details(spark, table)
+    return table.read()
+
+
 # --- publishing user counts --------------------------------------------------------------------
 def _collections(spark: SparkSession, label: str) -> uc.CountCollections:
     return uc.CountCollections(spark, work_path(spark, label))
