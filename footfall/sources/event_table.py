@@ -4,11 +4,11 @@ The table is addressed by its location on a shared file system. Optionally it
 is also registered in the session catalog under ``database.name``.
 
 Writes never replace data before the new content is fully computed: a job
-stages its result under the shared work folder first, then replaces the whole
-table (full load) or only the partitions the batch touched (incremental load,
-dynamic partition overwrite). A failure while reading or validating input
-therefore leaves the table as it was. The replace step itself is a plain copy
-of staged files and is not atomic across partitions; one writer at a time.
+stages its result under the shared work folder first, then replaces all
+partitions (full load) or only those the batch touched (incremental load).
+Both are dynamic partition overwrites: Spark writes all new files beside the
+table and moves them into place at the end. A failure before that leaves the
+table as it was. The moves are not atomic across partitions; one writer at a time.
 """
 
 from __future__ import annotations
@@ -122,11 +122,19 @@ class EventTable:
         return ordered_for_write(rows)
 
     def replace_all(self, staged: DataFrame, ordered: bool = False) -> None:
-        """Replace the whole table with already staged rows (``ordered``: staged by :func:`stage_rows`)."""
-        self._laid_out(staged, ordered).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(
-            self.location
-        )
-        self._register()
+        """Replace the whole table with already staged rows (``ordered``: staged by :func:`stage_rows`).
+
+        All new files are complete before the first old partition gives way, so a write that fails leaves the
+        old table readable. Partitions that the new rows lack are emptied last.
+        """
+        old = self._partitions(self.read())
+        self.replace_partitions(staged, ordered)
+        if old:
+            self.clear_partitions(sorted(old - self._partitions(staged)))
+
+    @staticmethod
+    def _partitions(rows: DataFrame) -> set[tuple[int, int]]:
+        return {(row["year"], row["week"]) for row in rows.select(*PARTITION_COLUMNS).distinct().collect()}
 
     def replace_partitions(self, staged: DataFrame, ordered: bool = False) -> None:
         """Replace only the (year, week) partitions present in the staged rows."""

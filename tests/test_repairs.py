@@ -1,4 +1,4 @@
-"""Rebuilt partitions, restored product details, count revisions and buyer scores on hand-worked rows.
+"""Replaced and rebuilt partitions, restored product details, count revisions and buyer scores on hand-worked rows.
 
 All events are made up for the tests.
 """
@@ -73,6 +73,19 @@ def test_restored_details_rewrite_only_their_partitions(spark):
     assert restore_details(spark, table) == []
 
 
+def test_failed_replacement_leaves_the_old_table(spark):
+    table = EventTable(spark, work_path(spark, "failed-load"))
+    table.replace_all(_stored(spark, (1, 1, {}), (8, 2, {})))
+    before = _rows(table.read())
+    fresh = _stored(spark, (1, 3, {}), (15, 4, {"brand": "broken"}))
+    broken = fresh.withColumn("brand", F.when(F.col("brand") == "broken", F.raise_error(F.lit("made up for the test")).cast("string")))
+    with pytest.raises(Exception, match="made up for the test"):
+        table.replace_all(broken)
+    assert _rows(table.read()) == before
+    table.replace_all(fresh)
+    assert _rows(table.read()) == _rows(fresh)
+
+
 def test_counts_grow_in_arrival_order(spark, files):
     stored = _stored(spark, (1, 1, {}), (1, 2, {}))
     lines = _lines(spark, (1, 2, "z.csv"), (1, 3, "b.csv"), (1, 3, "a.csv"), (1, 4, "b.csv"), (1, 5, "z.csv"), (2, 1, "b.csv"))
