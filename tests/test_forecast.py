@@ -22,7 +22,7 @@ def test_recovers_trend_and_weekday_pattern(spark):
         assert out[d] == 100 + 2 * i + weekday_effect[d.weekday()]
 
 
-def test_held_out_week_beats_last_value(spark):
+def test_held_out_week_errs_little_more_than_last_value(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     daily = warehouse.daily_user_count(spark, folder)
     last = daily.agg({"event_date": "max"}).first()[0]

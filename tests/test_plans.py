@@ -5,6 +5,7 @@ import datetime as dt
 import inspect
 import io
 import os
+import re
 
 import pytest
 
@@ -50,7 +51,7 @@ def test_day_refresh_reads_only_its_partition(table):
 def test_counts_read_two_columns_in_two_shuffles(table):
     plan = plan_of(user_counts(table.read()))
     assert "ReadSchema: struct<event_time:timestamp,user_id:bigint>" in plan
-    assert plan.count("Exchange hashpartitioning") <= 2 or plan.count("Exchange (") <= 2
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 2
 
 
 def test_upsert_combines_map_side(spark):
