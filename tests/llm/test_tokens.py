@@ -19,6 +19,7 @@ needs_files = pytest.mark.skipif(not os.path.exists(WORDS), reason="needs the to
 TEXTS = [
     None, "", " ", "  x  ", "It's THE end. It's the END!", "naïve ΟΔΟΣ ß\r\nline;\r\n", "a\x1cb\x1f !\x1c. c", "<|endoftext|> <s> </s>", "日本語 123　½",
     "😀👍🏽 𓀀𓀁 𓀂", "\x00 q\t\n", "a▁b", "\xa0a\xa0 b c \xa0", "x" * 5000, "we'll they've I'm 's  'd", "the end of the text, the end of the line\n\n \n" * 40, "the end", "the end",
+    "one space at the end ", "the end ", "b▁ \x85\xad c", "\x85\xad",
 ]
 
 
