@@ -102,3 +102,26 @@ def test_session_stream_with_watermark_emits_closed_sessions(spark):
     rows = [(r.user_id, r.session_start, r.session_end, r.events) for r in ls.read_sessions(spark, out).collect()]
     assert (1, dt.datetime(2020, 1, 1, 10), dt.datetime(2020, 1, 1, 10, 50), 2) in rows
     assert all(r[0] != 1 or r[1] != dt.datetime(2020, 1, 1, 9) for r in rows)
+
+
+def test_the_watermark_moves_with_every_file_of_a_micro_batch(spark):
+    """All files in one micro-batch, or one or two in each, give the same results."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(root, "d1/b.csv", [line("2020-01-10 12:00:00", 1), line("2020-01-08 12:00:00", 1)], dt.datetime(2020, 1, 11))
+    _land(root, "d2/a.csv", [line("2020-01-09 11:59:59", 2), line("2020-01-09 12:00:00", 3), line("2020-01-10 12:00:00", 1)], dt.datetime(2020, 1, 12))
+    _land(root, "d2/c.csv", [line("2020-01-12 09:00:00", 3), line("no time", 3)], dt.datetime(2020, 1, 13))
+    _land(root, "d3/a.csv", [line("2020-01-11 08:59:59", 5), line("2020-01-11 09:30:00", 6), line("2020-01-12 09:00:00", 3)], dt.datetime(2020, 1, 14))
+    for limit in ({"files_per_trigger": 1}, {"files_per_trigger": 2}, {"bytes_per_trigger": 1 << 30}):
+        work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        hourly = Collection(spark, f"{work}/hourly", HOURLY_SCHEMA)
+        query = ls.hourly_user_count_stream(spark, ls.landing_stream(spark, root, **limit), hourly, f"{work}/h")
+        batches = len(os.listdir(f"{work}/h/checkpoint/commits")) // 2
+        assert query.exception() is None and batches == (1 if "bytes_per_trigger" in limit else 4 // limit["files_per_trigger"])
+        got = {(r.event_date.day, r.hour): r.user_count for r in hourly.read().collect()}
+        assert got == {(8, 12): 1, (9, 12): 1, (10, 12): 1, (11, 9): 1, (12, 9): 1}
+        ls.late_line_stream(spark, ls.landing_stream(spark, root, **limit), f"{work}/late", f"{work}/l")
+        late = {(r.user_id, r.source_file, r.watermark) for r in ls.read_late_lines(spark, f"{work}/late").collect()}
+        assert late == {("2", "landing/d2/a.csv", dt.datetime(2020, 1, 9, 12)), ("5", "landing/d3/a.csv", dt.datetime(2020, 1, 11, 9))}
+        ls.distinct_key_stream(spark, ls.landing_stream(spark, root, **limit), f"{work}/keys", f"{work}/k")
+        keys = sorted((r.event_time.day, r.user_id) for r in ls.read_distinct_keys(spark, f"{work}/keys").collect())
+        assert keys == [(8, 1), (9, 3), (10, 1), (11, 6), (12, 3)]
