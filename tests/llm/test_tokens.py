@@ -10,7 +10,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from footfall.llm import alignment, resampling, token_files
+from footfall.llm import alignment, resampling, subwords, token_files
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 WORDS, BYTES, PIECES = (os.path.join(FOLDER, name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"))
@@ -71,6 +71,16 @@ def test_words_that_leave_the_memory_are_encoded_again(monkeypatch):
     assert [a.tolist() for a in first] == [a.tolist() for a in again]
 
 
+@needs_files
+def test_frequent_words_come_from_all_texts(documents):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    once = ["".join(letters[i // 26**k % 26] for k in range(4)) for i in range(40_000)]
+    twice = once[::4000]
+    with open(WORDS, encoding="utf-8") as file:
+        rules = subwords.Subwords(file.read())
+    assert subwords.frequent_words(documents([*enumerate(once + twice)]), rules, words=len(twice)) == sorted(twice)
+
+
 def _plain_alignment(texts):
     """Token ids, groups and links of every text from the two libraries and the bytes of their tokens."""
     from sentencepiece import SentencePieceProcessor
