@@ -44,6 +44,6 @@ def restore_details(spark: SparkSession, table: EventTable) -> list[tuple[int, i
     if partitions:
         filled = {column: F.coalesce(column, f"usual_{column}") for column in DETAIL_COLUMNS}
         restored = table.read_partitions(partitions).join(details, "product_id", "left").withColumns(filled)
-        staged = stage_rows(spark, restored.select(*EVENT_COLUMNS), work_path(spark, "restored-events"))
+        staged = stage_rows(spark, restored.select(*EVENT_COLUMNS), work_path(spark, "restored-events"), ordered=True)
         table.replace_partitions(staged, ordered=True)
     return partitions

@@ -73,6 +73,19 @@ def test_restored_details_rewrite_only_their_partitions(spark):
     assert restore_details(spark, table) == []
 
 
+def test_restoring_details_sorts_stored_events_in_place(spark, monkeypatch):
+    shop = {"product_id": 5, "category_id": 3, "category_code": "a", "brand": "x"}
+    table = EventTable(spark, work_path(spark, "details-test"))
+    table.replace_all(_stored(spark, (1, 1, shop), (8, 1, {"product_id": 5})))
+
+    def shuffled(*_):
+        raise AssertionError("stored events are shuffled again")
+
+    monkeypatch.setattr(type(table.read()), "repartitionByRange", shuffled)
+    assert restore_details(spark, table) == [(2020, 2)]
+    assert {r.brand for r in table.read().collect()} == {"x"}
+
+
 def test_failed_replacement_leaves_the_old_table(spark):
     table = EventTable(spark, work_path(spark, "failed-load"))
     table.replace_all(_stored(spark, (1, 1, {}), (8, 2, {})))
