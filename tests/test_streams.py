@@ -8,6 +8,7 @@ import os
 import tempfile
 
 
+from footfall.operators.upsert import with_arrival
 from footfall.schema import DAILY_SCHEMA, HOURLY_SCHEMA
 from footfall.sinks.collections import Collection
 from footfall.sources.event_table import EventTable
@@ -51,6 +52,25 @@ def test_ingest_stream_resumes_after_restart(spark):
     assert table.read().count() == 3
 
 
+def test_ingest_stream_finds_arrival_times_without_a_shuffle_of_the_lines(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(root, "d1/a.csv", [line("2020-01-01 10:00:00", 1)], dt.datetime(2020, 1, 2, 1))
+    plans = []
+
+    def merge(session, table, lines, files):
+        plans.append(with_arrival(lines, files)._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(ls, "incremental_merge", merge)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the lines were too many to broadcast
+    try:
+        ls.ingest_stream(spark, ls.landing_stream(spark, root), EventTable(spark, os.path.join(work, "table")), os.path.join(work, "ckpt"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 def test_watermark_drops_hours_ending_at_or_before_it(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
