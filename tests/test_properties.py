@@ -35,6 +35,34 @@ def test_backlog_resumes_to_the_same_table(spark, scratch):
     assert rows_of(final) == rows_of(once)
 
 
+def test_each_file_of_a_backlog_is_merged_without_rewriting_the_table(spark, scratch):
+    folder = _sf("sf0.001")
+    raw, files = warehouse.raw_lines(spark, folder), warehouse.landing_listing(spark, folder)
+    table = EventTable(spark, os.path.join(scratch, "steps-table"))
+    table.replace_all(warehouse.stored_events(spark, folder))
+    expected = EventTable(spark, os.path.join(scratch, "expected-table"))
+    expected.replace_all(warehouse.stored_events(spark, folder))
+    stored = sorted(table.read().inputFiles())
+
+    class StoppedAfterTwo(ingest.ProgressLog):
+        def record(self, step):
+            super().record(step)
+            ingest.merge_one_file(spark, expected, raw, files, step)
+            assert rows_of(table.read()) == rows_of(expected.read())
+            assert set(stored) <= set(table.read().inputFiles())
+            if len(self.done()) == 2:
+                raise InterruptedError
+
+    progress = StoppedAfterTwo(spark, os.path.join(scratch, "steps-progress"))
+    with pytest.raises(InterruptedError):
+        ingest.load_backlog(spark, table, raw, files, progress)
+    # Rows that replace a partition stay, whatever changes came before.
+    week = table.read().select("year", "week").orderBy("event_time").first()
+    table.clear_partitions([tuple(week)])
+    expected.clear_partitions([tuple(week)])
+    assert rows_of(table.read()) == rows_of(expected.read())
+
+
 def test_backfill_resumes_and_equals_full_refresh(spark, scratch):
     folder = _sf("sf0.001")
     events = warehouse.stored_events(spark, folder)
