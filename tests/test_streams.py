@@ -145,3 +145,17 @@ def test_the_watermark_moves_with_every_file_of_a_micro_batch(spark):
         ls.distinct_key_stream(spark, ls.landing_stream(spark, root, **limit), f"{work}/keys", f"{work}/k")
         keys = sorted((r.event_time.day, r.user_id) for r in ls.read_distinct_keys(spark, f"{work}/keys").collect())
         assert keys == [(8, 1), (9, 3), (10, 1), (11, 6), (12, 3)]
+
+
+def test_watermarked_streams_read_only_the_columns_they_need(spark):
+    root, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    _land(root, "d1/a.csv", [line("2020-01-10 12:00:00", 1)], dt.datetime(2020, 1, 11))
+    queries = [
+        ls.hourly_user_count_stream(spark, ls.landing_stream(spark, root), Collection(spark, f"{work}/hourly", HOURLY_SCHEMA), f"{work}/h"),
+        ls.late_line_stream(spark, ls.landing_stream(spark, root), f"{work}/late", f"{work}/l"),
+        ls.distinct_key_stream(spark, ls.landing_stream(spark, root), f"{work}/keys", f"{work}/k"),
+    ]
+    for query in queries:
+        plan = query._jsq.explainInternal(False)
+        columns = plan[plan.index("FileScan csv [") :].split("]")[0]
+        assert "user_id" in columns and "brand" not in columns and "user_session" not in columns
