@@ -159,3 +159,19 @@ def test_watermarked_streams_read_only_the_columns_they_need(spark):
         plan = query._jsq.explainInternal(False)
         columns = plan[plan.index("FileScan csv [") :].split("]")[0]
         assert "user_id" in columns and "brand" not in columns and "user_session" not in columns
+
+
+def test_open_sessions_are_kept_on_disk(spark):
+    """Without a watermark no session ever closes, so memory must not have to hold them all."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(root, "d1/a.csv", [line("2020-01-01 10:00:00", 1), line("2020-01-01 10:20:00", 1)], dt.datetime(2020, 1, 2))
+    _land(root, "d2/b.csv", [line("2020-01-01 10:40:00", 1), line("2020-01-01 11:10:00", 1)], dt.datetime(2020, 1, 3))
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    ls.session_stream(spark, ls.landing_stream(spark, root), f"{work}/sessions", work)
+    rows = [(r.session_start.hour, r.session_end, r.events) for r in ls.read_sessions(spark, f"{work}/sessions").orderBy("session_start").collect()]
+    assert rows == [(10, dt.datetime(2020, 1, 1, 11, 10), 3), (11, dt.datetime(2020, 1, 1, 11, 40), 1)]
+    with open(f"{work}/checkpoint/offsets/0", encoding="utf-8") as log:
+        assert "RocksDBStateStoreProvider" in log.read()
+    assert spark.conf.get(setting) == before
