@@ -1,12 +1,15 @@
 """Mixing, vector search, page text and archives."""
 
 import random
+import tempfile
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from footfall.llm import mixing, page_text, vector_search, warc_bundles
+from footfall.llm.common import read_table
 
 
 def test_mix_reaches_its_targets(documents):
@@ -78,3 +81,15 @@ def test_archives_round_trip(spark, tmp_path, monkeypatch):
     assert (found[0].refers_to, found[None].refers_to) == (1, 3)
     for row in index.where("page_id >= 3").collect():  # each record through the seek table alone
         assert warc_bundles.BundleReader(row.bundle).record(row.frame, row.record_offset)[2].decode() == html[row.page_id]
+
+
+def test_long_texts_reach_python_a_few_at_a_time(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(40).selectExpr("id as doc_id", "repeat('word ', 200000) as text").coalesce(1).write.parquet(f"{folder}/documents.parquet")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], names=["n", "size"])
+
+    found = read_table(spark, folder, "documents").mapInArrow(sizes, "n bigint, size bigint").collect()
+    assert sum(r.n for r in found) == 40 and max(r.size for r in found) < 10 << 20
